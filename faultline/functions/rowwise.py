@@ -93,3 +93,14 @@ def present_sample_std(values: Sequence[Column], min_count: int = 2) -> Column:
     for v in values:
         sq = sq + F.coalesce(F.pow(v - mean, 2), F.lit(0.0))
     return F.when(n >= F.greatest(F.lit(min_count), F.lit(2)), F.sqrt(F.try_divide(sq, n - 1)))
+
+
+# Outer white space in the Unicode sense: ASCII controls and spaces, the
+# separators of category Z (no-break and ideographic spaces included), the
+# file/group/record/unit separators and NEL.
+_OUTER_SPACE = r"^[\s\p{Z}\x1c-\x1f\x85]+|[\s\p{Z}\x1c-\x1f\x85]+$"
+
+
+def clean_label(c: str | Column) -> Column:
+    """Trim outer white space (Unicode spaces included) and lower-case."""
+    return F.lower(F.regexp_replace(_col(c), _OUTER_SPACE, ""))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from pathlib import Path
 
 import duckdb
@@ -32,8 +33,11 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif s.dtype == object:
             non_null = s.dropna()
-            if len(non_null) and hasattr(non_null.iloc[0], "tzinfo") and non_null.iloc[0].tzinfo is not None:
+            first = non_null.iloc[0] if len(non_null) else None
+            if isinstance(first, datetime.datetime) and first.tzinfo is not None:
                 out[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None)
+            elif isinstance(first, datetime.date):
+                out[c] = pd.to_datetime(s)
     return out
 
 

@@ -203,7 +203,9 @@ def failure_features(
     """Label and all features of clean readings. Statistics are fitted on
     ``clean`` unless ``baselines`` is given. Returns the rows and the
     statistics used."""
-    stats = with_sensor_stats(clean, sensors)
+    # Fitting and the series windows both read these rows: materialise them
+    # once in the shared checkpoint folder instead of recomputing the cleaning.
+    stats = with_sensor_stats(clean, sensors).checkpoint(eager=True)
     if baselines is None:
         baselines = fit_baselines(stats, sensors)
     rows = with_series_features(stats, series_by, order_by, with_label, rows_per_block)

@@ -57,7 +57,8 @@ def split_readings(raw: DataFrame, workbooks: DataFrame, sensors: Sequence[str]
     valid = has_ts.join(files, "file_id", "left_semi").select(*raw.columns)
     versions = valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*KEY).orderBy(F.col("loaded_at").desc(), F.col("reading_id").desc())
-    ranked = versions.withColumn("_rk", F.row_number().over(w))
+    # Kept rows and quarantine both come from here: materialise once.
+    ranked = versions.withColumn("_rk", F.row_number().over(w)).checkpoint(eager=True)
     kept = normalise_sensors(ranked.where(F.col("_rk") == 1).drop("_rk", "_copies"), sensors)
     kept = kept.withColumn("reading_date", utc_date("ts"))
     rejected = ranked.select(

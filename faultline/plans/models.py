@@ -41,7 +41,7 @@ def _terms(spark, base_dir):
 
 def _history_features(spark, base_dir) -> DataFrame:
     rows, _ = failure_features(clean_readings(read_table(spark, base_dir, "sensor_readings")))
-    return rows
+    return rows.checkpoint(eager=True)
 
 
 def saved_model(spark: SparkSession, base_dir: str, model_id: int | None = None) -> SavedModel:

@@ -1,7 +1,6 @@
 """Row-wise math across sensor columns, as plain Spark column expressions.
 
-Every function skips missing values the way the original pandas code did:
-NaN is normalised to NULL first (``nan_to_null``), because in Spark
+Every function skips missing values: NaN is normalised to NULL first (``nan_to_null``), because in Spark
 ``NaN >= x`` is true and ``greatest(x, NaN)`` is NaN.
 """
 

@@ -37,12 +37,14 @@ def _eq(left: DataFrame, right: DataFrame, cols: Sequence[str]):
 
 
 def _order_value(df: DataFrame, order_by: str) -> F.Column:
+    """The order column as a number: microseconds for timestamps, days for
+    dates, the value itself for numbers."""
     dtype = df.schema[order_by].dataType.typeName()
     if dtype in ("timestamp", "timestamp_ntz"):
-        return F.unix_micros(F.col(order_by))
+        return F.unix_micros(F.col(order_by)).cast("double")
     if dtype == "date":
-        return F.unix_date(F.col(order_by)).cast("long")
-    return F.col(order_by).cast("long")
+        return F.unix_date(F.col(order_by)).cast("double")
+    return F.col(order_by).cast("double")
 
 
 def assign_blocks(
@@ -59,13 +61,12 @@ def assign_blocks(
     stats = df.groupBy(*series_by).agg(
         F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")
     )
+    span = F.col("_hi") - F.col("_lo")
+    width = span * F.lit(float(rows_per_block)) / F.col("_n")
     stats = stats.select(
         *series_by,
         "_lo",
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(float(rows_per_block)) / F.col("_n")).cast("long"),
-        ).alias("_width"),
+        F.when(width > 0, width).otherwise(F.lit(1.0)).alias("_width"),
     )
     if series_by:
         n_series = stats.count()

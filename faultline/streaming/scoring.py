@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faultline.operators.features import apply_baselines, fill_rolling, with_sensor_stats, with_series_features
 from faultline.operators.scoring import score_with
-from faultline.operators.upsert import KeyedReadings
+from faultline.operators.upsert import DATE, KeyedReadings
 from faultline.schemas import LIVE_READINGS
 from faultline.sources.models import SavedModel
 
@@ -39,13 +39,24 @@ CONTEXT_ROWS = 4
 
 def rescore(readings: DataFrame, changed: DataFrame, saved: SavedModel, batch_id: int) -> DataFrame:
     """Scores of the readings from each changed asset's earliest changed time
-    onward. ``changed`` has asset_id and ``_from`` (that time)."""
+    onward. ``readings`` carries ``reading_date``; ``changed`` has asset_id
+    and ``_from`` (that time).
+
+    The context rows (the last few before ``_from``) are found without
+    ranking an asset's whole history: rows per asset and day form a small
+    table, a window over it finds the latest days that hold enough rows, and
+    only rows of those days are ranked."""
     r = readings.join(F.broadcast(changed), "asset_id", "inner")
-    later = r.where(F.col("ts") >= F.col("_from"))
+    later = r.where(F.col("ts") >= F.col("_from")).drop(DATE)
+    older = r.where(F.col("ts") < F.col("_from"))
+    per_day = older.groupBy("asset_id", DATE).agg(F.count(F.lit(1)).alias("_n"))
+    wd = Window.partitionBy("asset_id").orderBy(F.col(DATE).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    first_day = per_day.withColumn("_after", F.coalesce(F.sum("_n").over(wd), F.lit(0))).where(
+        F.col("_after") < CONTEXT_ROWS
+    ).groupBy("asset_id").agg(F.min(DATE).alias("_since"))
+    recent = older.join(first_day, "asset_id", "inner").where(F.col(DATE) >= F.col("_since")).drop(DATE, "_since")
     w = Window.partitionBy("asset_id").orderBy(F.col("ts").desc())
-    before = r.where(F.col("ts") < F.col("_from")).withColumn("_k", F.row_number().over(w)).where(
-        F.col("_k") <= CONTEXT_ROWS
-    ).drop("_k")
+    before = recent.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= CONTEXT_ROWS).drop("_k")
     part = later.withColumn("_ctx", F.lit(False)).unionByName(before.withColumn("_ctx", F.lit(True)))
     feats = with_series_features(with_sensor_stats(part), ("asset_id",), "ts", with_label=False)
     scored = score_with(fill_rolling(apply_baselines(feats, saved.baselines)), saved.model)
@@ -74,7 +85,7 @@ def start_scoring_stream(
         if tag not in readings.state(refresh=True)["batches"]:
             readings.merge(batch, tag)
         changed = batch.groupBy("asset_id").agg(F.min("ts").alias("_from"))
-        stored = readings.read().select(*LIVE_COLUMNS)
+        stored = readings.read().select(*LIVE_COLUMNS, DATE)
         preds.merge(rescore(stored, changed, saved, batch_id), tag)
         batch.unpersist()
 

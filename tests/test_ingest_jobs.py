@@ -1,5 +1,5 @@
 """Ingestion and quarantine against DuckDB reference queries, and the
-contract between them: kept plus quarantined rows are exactly the input."""
+invariant between them: kept plus quarantined rows are exactly the input."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -97,7 +97,7 @@ def test_weighted_l2_matches_newton(spark, root, prepared):
     assert got["total"] == pytest.approx(got["dev_global"], rel=1e-6)
 
 
-def test_l1_probabilities_match_reference_solver(spark, root, prepared):
+def test_l1_probabilities_match_independent_solver(spark, root, prepared):
     got = Q.fit_l1_logistic(spark, str(root / "sf0.001")).toPandas().set_index("reading_id")
     pdf, X, y = _collected(prepared)
     w = np.where(y == 1, 0.5, 0.5)

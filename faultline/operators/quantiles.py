@@ -98,25 +98,22 @@ def _exact(spark, data: DataFrame, by, accuracy: int, max_bracket_rows: int) ->
         )
     if not groups:
         return _result(spark, data, by, [])
-    for _ in range(6):
+    rounds = 8
+    for round_no in range(rounds):
         gdf = _groups_frame(spark, data, by, groups)
         counted = _join_groups(data, gdf, by, len(groups)).groupBy(*by).agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
             F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
         )
         counts = {tuple(r[c] for c in by): (r["_below"], r["_inside"]) for r in counted.collect()}
-        retry = False
         for g in groups:
             below, inside = counts[tuple(g[c] for c in by)]
-            g["_below"], g["_inside"] = below, inside
             if below > g["_k0"] or below + inside < g["_k1"] + 1:
-                # The sketch missed: fall back to the full range of the group.
-                g["_lo"], g["_hi"] = g["_min"], g["_max"]
-                retry = True
-        if retry:
-            continue
-        if max(g["_inside"] for g in groups) <= max_bracket_rows:
-            return _select_in_brackets(spark, data, by, groups)
+                # The sketch missed: use the whole range, whose counts are known.
+                g["_lo"], g["_hi"], below, inside = g["_min"], g["_max"], 0, g["n"]
+            g["_below"], g["_inside"] = below, inside
+        if max(g["_inside"] for g in groups) <= max_bracket_rows or round_no == rounds - 1:
+            break
         groups = _narrow(spark, data, by, groups, accuracy)
     return _select_in_brackets(spark, data, by, groups)
 
@@ -184,7 +181,10 @@ def _select_in_brackets(spark, data: DataFrame, by, groups) -> DataFrame:
         F.max(F.when(F.col("_r") == F.col("_r1"), F.col("_v"))).alias("_b"),
     )
     values = {}
-    for r in picked.collect():
+    rows = picked.collect()
+    if len(rows) != len(groups):
+        raise RuntimeError("exact quantile selection lost a group")
+    for r in rows:
         g = keyed[tuple(r[c] for c in by)]
         a, b = r["_a"], r["_b"]
         values[tuple(r[c] for c in by)] = _lerp(a, b, g["_frac"])

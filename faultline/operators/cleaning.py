@@ -38,9 +38,16 @@ def latest_per_key(
     return picked.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def clean_readings(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
+def clean_readings(df: DataFrame, sensors: Sequence[str] = SENSORS, columns: Sequence[str] | None = None) -> DataFrame:
     """Readings with a time, one per (asset_id, ts) -- latest ``loaded_at``, then
-    largest ``reading_id`` -- with NaN sensors as NULL."""
+    largest ``reading_id`` -- with NaN sensors as NULL.
+
+    ``columns`` limits the output (key and version columns are always kept);
+    the whole row travels through the deduplication as one value, so naming
+    the needed columns is what lets the scan read only those."""
+    if columns is not None:
+        keep = [c for c in df.columns if c in set(columns) | set(KEY) | set(VERSION)]
+        df = df.select(*keep)
     return latest_per_key(normalise_sensors(df.where(F.col("ts").isNotNull()), sensors))
 
 

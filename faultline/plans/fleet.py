@@ -19,8 +19,8 @@ from faultline.sources.tables import read_table
 BROADCAST_ASSETS_LIMIT = 5_000_000
 
 
-def _clean(spark, base_dir) -> DataFrame:
-    return clean_readings(read_table(spark, base_dir, "sensor_readings"))
+def _clean(spark, base_dir, columns=None) -> DataFrame:
+    return clean_readings(read_table(spark, base_dir, "sensor_readings"), columns=columns)
 
 
 def _assets(spark, base_dir) -> DataFrame:
@@ -33,7 +33,7 @@ def failure_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Within a run, position in the series and the running count of failing
     readings rise together, so their difference labels the run."""
-    df = _clean(spark, base_dir).withColumn("_f", F.coalesce(F.col("fail").cast("int"), F.lit(0)))
+    df = _clean(spark, base_dir, ["fail"]).withColumn("_f", F.coalesce(F.col("fail").cast("int"), F.lit(0)))
     nb = with_neighbours(df, ["asset_id"], "ts", running=["_f"])
     runs = nb.where(F.col("fail")).withColumn("_run", F.col("_pos") - F.col("_f_run"))
     return runs.groupBy("asset_id", "_run").agg(
@@ -59,7 +59,7 @@ FROM o WHERE fail GROUP BY asset_id, grp
 
 def failure_share_by_site_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failing share of clean readings per normalised site and equipment type."""
-    r = _clean(spark, base_dir).select("asset_id", "fail")
+    r = _clean(spark, base_dir, ["fail"]).select("asset_id", "fail")
     a = _assets(spark, base_dir).select(
         "asset_id", clean_label("site").alias("site"), clean_label("equipment_type").alias("equipment_type")
     )
@@ -87,7 +87,7 @@ GROUP BY a.site, a.equipment_type
 def preset_regime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per preset pair (NULL presets form their own groups): readings,
     failures, failure share, mean and exact median total."""
-    df = with_sensor_stats(_clean(spark, base_dir))
+    df = with_sensor_stats(_clean(spark, base_dir, ["preset_1", "preset_2", "fail", *SENSORS]))
     keys = ["preset_1", "preset_2"]
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_readings"),
@@ -157,7 +157,7 @@ FROM u GROUP BY asset_id, sensor
 
 def asset_reading_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One line per asset known to the master or sending clean readings."""
-    per = _clean(spark, base_dir).groupBy("asset_id").agg(
+    per = _clean(spark, base_dir, ["fail"]).groupBy("asset_id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.count_if(F.col("fail")).alias("_f"),
     )

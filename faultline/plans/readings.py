@@ -38,8 +38,8 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "sensor_readings")
 
 
-def clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_readings(readings(spark, base_dir))
+def clean(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    return clean_readings(readings(spark, base_dir), columns=columns)
 
 
 def _distinct_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ FROM clean_total c JOIN s ON c.asset_id = s.asset_id AND c.ts = s.ts
 
 def failure_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Look-ahead label of each clean reading: failing now or at the asset's next reading."""
-    df = clean(spark, base_dir).withColumn("fail_int", R.recode_flag("fail"))
+    df = clean(spark, base_dir, ["fail"]).withColumn("fail_int", R.recode_flag("fail"))
     nb = with_neighbours(df, SERIES, "ts", leads={"fail_int": 1})
     return nb.select(
         "asset_id", "ts", "reading_id", "fail_int",
@@ -277,7 +277,7 @@ def _sensor_names(spark: SparkSession) -> DataFrame:
 
 def sensor_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact 85th percentile of each sensor over all clean readings."""
-    q = exact_quantiles(_sensor_long(clean(spark, base_dir)), "value", ["sensor"], 0.85)
+    q = exact_quantiles(_sensor_long(clean(spark, base_dir, SENSORS)), "value", ["sensor"], 0.85)
     names = _sensor_names(spark)
     return (
         names.join(F.broadcast(q), "sensor", "left")
@@ -486,7 +486,7 @@ def approx_preset_medians(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_sensor_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate 85th percentile of each sensor, exact non-NULL counts."""
-    long = _sensor_long(clean(spark, base_dir))
+    long = _sensor_long(clean(spark, base_dir, SENSORS))
     agg = long.groupBy("sensor").agg(
         F.count("value").alias("n_values"),
         F.percentile_approx("value", F.lit(0.85), APPROX_ACCURACY).alias("threshold"),

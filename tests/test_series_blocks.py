@@ -18,8 +18,9 @@ def series(spark):
         for i in range(n):
             t += step + (i * 37) % 11
             rows.append((a, t, float((i * 13) % 17), (i * 7) % 3 == 0))
+    # times are unique across assets too, so the keyless series has one order
     return spark.createDataFrame(rows, "asset long, t long, v double, f boolean").withColumn(
-        "ts", F.timestamp_micros(F.col("t") * 1000)
+        "ts", F.timestamp_micros(F.col("t") * 1000 + F.col("asset"))
     ).withColumn("fi", F.col("f").cast("int"))
 
 

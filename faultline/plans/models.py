@@ -105,7 +105,8 @@ def _holdout_report(scored: DataFrame) -> DataFrame:
     """Per model: the first ceil(0.2 n) rows with label and score, in hash
     order, and their counts, rates and AUC."""
     usable = scored.where(F.col("label").isNotNull() & F.col("score").isNotNull())
-    test = holdout_split(usable, "reading_id", by=["model_id"]).where("is_test")
+    # The holdout rows feed several jobs (counts, AUC, sizes): materialise once.
+    test = holdout_split(usable, "reading_id", by=["model_id"]).where("is_test").checkpoint(eager=True)
     report = E.classifier_report(test, ["model_id"])
     n_test = test.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_test"))
     return report.join(n_test, "model_id").select(

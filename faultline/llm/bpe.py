@@ -2,8 +2,9 @@
 
 A word's merges run over a segment tree: its leaves hold the merge ranks of
 adjacent tokens and its root the lowest rank, the leftmost one of equal ranks.
-Each merge updates three leaves, so a word of any length takes n log n steps. Words end at
-white space, and every Python worker remembers the tokens of the words it meets.
+Each merge updates three leaves, so a word of any length takes n log n steps. All new words
+of a batch of texts are merged together, each with its own tree. Words end at white
+space, and every Python worker remembers the tokens of the words it meets.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,62 +25,90 @@ from faultline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A worker forgets its words when it remembers this many, and never keeps longer ones than this.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_BYTES = 100
-
-_NO_MERGE = (1 << 62, 0)
-
-
-def merge_word(tokens: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges`` (pair of token ids -> rank and merged id) to one word, lowest rank
-    first and leftmost first among equals, until no adjacent pair can be merged."""
-    n = len(tokens) - 1  # adjacent pairs; pair i starts at token i
-    if n < 1:
-        return tokens
-    tokens = [*tokens]
-    after, before = list(range(1, n + 2)), list(range(-1, n))
-    leaves = 1 << (n - 1).bit_length()
-    get = merges.get
-    tree = [_NO_MERGE] * (2 * leaves)
-    for i in range(n):
-        if found := get((tokens[i], tokens[i + 1])):
-            tree[leaves + i] = (found[0], i)
-    for i in range(leaves - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
-
-    def update(place: int, value: tuple[int, int]) -> None:
-        node = leaves + place
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] is not _NO_MERGE:
-        left = tree[1][1]
-        gone = after[left]
-        tokens[left] = get((tokens[left], tokens[gone]))[1]
-        tokens[gone] = -1
-        right = after[left] = after[gone]
-        if gone < n:
-            update(gone, _NO_MERGE)
-        if right <= n:
-            before[right] = left
-            found = get((tokens[left], tokens[right]))
-            update(left, (found[0], left) if found else _NO_MERGE)
-        else:
-            update(left, _NO_MERGE)
-        if (prior := before[left]) >= 0:
-            found = get((tokens[prior], tokens[left]))
-            update(prior, (found[0], prior) if found else _NO_MERGE)
-    return [t for t in tokens if t >= 0]
-
-
-class Vocabulary(dict):
-    """Maps a word, in UTF-8 and free of ASCII white space, to its token ids as packed int32.
-
-    The file's own rules normalise a word and split it further; special tokens in a
-    text stand for themselves. Files whose tokens reach across white space, or whose models
-    need more than plain merges, are refused."""
+# Bytes of text whose new words are merged together.
+BATCH_BYTES = 4_000_000
+
+# Characters that need no normalisation but lower case, and how the split pattern sees them.
+_SIMPLE = re.compile("[!-~\xa1-\xff]*")
+_SIMPLE_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it is
+    visible, else the next one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in visible else next(others)) for b in range(256)]
+
+
+class Merges:
+    """Merge rules (pairs of token ids in order of rank, and what they become)."""
+
+    def __init__(self, pairs: list[tuple[int, int]], merged: list[int]):
+        keys = np.array([(a << 32) + b for a, b in pairs], np.int64).reshape(-1)
+        order = np.argsort(keys)
+        self.keys, self.ranks, self.merged = np.append(keys[order], 1 << 62), np.append(order, 0), np.array(merged, np.int32)
+
+    def leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray | int) -> np.ndarray:
+        """Rank and place of each pair in one number; ``_NO_MERGE`` if no rule joins it."""
+        keys = (left.astype(np.int64) << 32) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), (self.ranks[at] << 32) + place, _NO_MERGE)
+
+
+_NO_MERGE = 1 << 62
+
+
+def merge_words(tokens: np.ndarray, merges: Merges) -> np.ndarray:
+    """Apply ``merges`` to many words at once, one row of token ids each, padded with -1.
+
+    Every word has its own segment tree over the ranks of its adjacent pairs. In each round the
+    root names the leftmost pair of lowest rank, which is merged, and the three leaves
+    that this touches are updated up to the root. Words leave when nothing is left to merge.
+    In the result, -1 also fills the places of tokens merged into their left neighbour."""
+    n, width = tokens.shape
+    leaves = 1 << max(0, (width - 2)).bit_length()
+    done = np.full((n, leaves + 2), -1, np.int32)
+    done[:, :width] = tokens
+    after = np.broadcast_to(np.arange(1, leaves + 3), done.shape).copy()  # the last column stands for no token
+    before = np.broadcast_to(np.arange(-1, leaves + 1), done.shape).copy()
+    tree = np.full((n, 2 * leaves), _NO_MERGE, np.int64)
+    tree[:, leaves:] = merges.leaf(done[:, :leaves], done[:, 1 : leaves + 1], np.arange(leaves))
+    for level in range(leaves.bit_length() - 2, -1, -1):
+        low = 1 << level
+        tree[:, low : 2 * low] = np.minimum(tree[:, 2 * low : 4 * low : 2], tree[:, 2 * low + 1 : 4 * low : 2])
+    rows = np.arange(n)
+    while len(rows := rows[tree[rows, 1] < _NO_MERGE]):
+        best = tree[rows, 1]
+        left = best & 0xFFFFFFFF
+        gone = after[rows, left]
+        right, prior = after[rows, gone], before[rows, left]
+        token = merges.merged[best >> 32]
+        done[rows, left], done[rows, gone] = token, -1
+        after[rows, left], before[rows, right] = right, left
+        for place, value in (
+            (gone, _NO_MERGE),
+            (left, merges.leaf(token, done[rows, right], left)),
+            (prior, merges.leaf(np.where(prior >= 0, done[rows, prior], -1), token, prior)),
+        ):
+            inside = (place >= 0) & (place < leaves)
+            at, node = rows[inside], leaves + place[inside]
+            tree[at, node] = value if isinstance(value, int) else value[inside]
+            for _ in range(leaves.bit_length() - 1):
+                node = node >> 1
+                tree[at, node] = np.minimum(tree[at, 2 * node], tree[at, 2 * node + 1])
+    return done[:, :width]
+
+
+class Vocabulary:
+    """A tokenizer file, and the words met so far with their token ids as packed int32.
+
+    Words are free of ASCII white space. The file's own rules normalise and split them;
+    special tokens in a text stand for themselves. Files that split otherwise, or whose models need
+    more than plain merges, are refused."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -86,41 +116,81 @@ class Vocabulary(dict):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
-        splits = next((p for p in (spec["pre_tokenizer"] or {}).get("pretokenizers", []) if p["type"] == "Split"), None)
+        steps = (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+        split = next((p for p in steps if p["type"] == "Split"), {"pattern": {}})
+        normal = [x["type"] for x in (spec["normalizer"] or {}).get("normalizers", [])]
         plain = model["type"] == "BPE" and not any(
             model.get(x) for x in ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
         )
-        if not plain or splits is None or splits["behavior"] != "Removed" or any(t["normalized"] for t in spec["added_tokens"]):
-            raise ValueError(f"{path}: only BPE files that drop white space between words are supported")
+        known = split["pattern"].get("Regex") == _SPLIT_PATTERN and split["behavior"] == "Removed" and normal == ["NFC", "Replace", "Lowercase"]
+        if not plain or not known or any(t["normalized"] for t in spec["added_tokens"]):
+            raise ValueError(f"{path}: only lower-casing BPE files that drop white space between words are supported")
         library = Tokenizer.from_file(path)
         self.normalize, self.split, self.decoder = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str, library.decoder
-        self.ids, self.suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        ids = model["vocab"]
+        letters = byte_letters()
+        self.bytes = {c: b for b, c in enumerate(letters)}
+        self.inner = np.array([ids[c] for c in letters], np.int32)
+        self.last = np.array([ids[c + (model.get("end_of_word_suffix") or "")] for c in letters], np.int32)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.merges = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
-        names = {i: t for t, i in {**self.ids, **self.special}.items()}
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.merges = Merges([(ids[a], ids[b]) for a, b in pairs], [ids[a + b] for a, b in pairs])
+        names = {i: t for t, i in {**ids, **self.special}.items()}
         self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
+        self.words: dict[bytes, bytes] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids: list[int] = []
+    def pieces(self, word: bytes) -> list[bytes | int]:
+        """What a word splits into: pieces in UTF-8, and ids of special tokens."""
         text = word.decode("utf-8", "replace")
-        for part in self.special_pattern.split(text) if self.special_pattern else [text]:
+        if _SIMPLE.fullmatch(text) and "<|" not in text:
+            return [p.encode() for p in _SIMPLE_PIECES.findall(text.lower())]
+        found: list[bytes | int] = []
+        for part in self.special_pattern.split(text) if self.special else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(self.special[part])
             elif part:
-                for piece, _ in self.split(self.normalize(part)):
-                    tokens = [self.ids[c] for c in piece[:-1]] + [self.ids[piece[-1] + self.suffix]]
-                    ids += merge_word(tokens, self.merges)
-        packed = np.array(ids, "<i4").tobytes()
-        if len(word) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+                found += (bytes(map(self.bytes.__getitem__, p)) for p, _ in self.split(self.normalize(part)))
+        return found
+
+    def merged(self, pieces: list[bytes]) -> dict[bytes, bytes]:
+        """Packed token ids of different pieces, those of similar length merged together."""
+        found = {}
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        classes = np.ceil(np.log2(np.maximum(sizes, 2) - 0.5)).astype(int)
+        for c in np.unique(classes):
+            chosen = np.flatnonzero(classes == c)
+            some, length = [pieces[i] for i in chosen], sizes[chosen]
+            flat = np.frombuffer(b"".join(some), np.uint8)
+            inside = np.arange(length.max()) < length[:, None]
+            tokens = np.full(inside.shape, -1, np.int32)
+            tokens[inside] = self.inner[flat]
+            ends = np.cumsum(length) - 1
+            tokens[np.arange(len(some)), length - 1] = self.last[flat[ends]]
+            tokens = merge_words(tokens, self.merges)
+            left = tokens >= 0
+            packed = tokens[left].astype("<i4").tobytes()
+            stops = [0, *(4 * np.cumsum(left.sum(axis=1))).tolist()]
+            found.update((p, packed[a:b]) for p, a, b in zip(some, stops, stops[1:]))
+        return found
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Packed token ids of each text."""
+        split = [t.split() for t in texts]
+        words = self.words
+        new = [w for w in set().union(*split) if w not in words]
+        if len(words) + len(new) > REMEMBERED_WORDS:
+            words.clear()
+            new = list(set().union(*split))
+        cut = [self.pieces(w) for w in new]
+        packed = self.merged(list({p for pieces in cut for p in pieces if isinstance(p, bytes)})) if new else {}
+        for word, pieces in zip(new, cut):
+            words[word] = b"".join(packed[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in pieces)
+        encoded = [b"".join(map(words.__getitem__, s)) for s in split]
+        for word in new:
+            if len(word) > REMEMBERED_BYTES:
+                del words[word]
+        return encoded
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids`` as the file's decoder builds it; without one, tokens joined by spaces."""
@@ -129,6 +199,17 @@ class Vocabulary(dict):
         return self.decoder.decode([self.names[i].decode() for i in ids])
 
 
+def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+    some, size = [], 0
+    for t in texts:
+        some.append(t)
+        size += len(t)
+        if size >= BATCH_BYTES:
+            yield some
+            some, size = [], 0
+    yield some
+
+
 @lru_cache(maxsize=4)
 def _vocabulary(file: str) -> Vocabulary:
     return Vocabulary(SparkFiles.get(file))
@@ -146,7 +227,7 @@ def encode(text: Column, file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(file)
-        packed = [vocabulary.encode(t) if t else b"" for t in texts.to_pylist()]
+        packed = [p for some in _slices([t or b"" for t in texts.to_pylist()]) for p in vocabulary.encode(some)]
         offsets = np.zeros(len(packed) + 1, np.int32)
         np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))

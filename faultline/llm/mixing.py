@@ -26,7 +26,7 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 # How far expected copies lean towards longer documents, 0 (not at all) to 1.
 LENGTH_TILT = 0.5
-KEY_BUCKETS = 65_536
+KEY_BUCKETS = 4096
 # Length preferences are whole multiples of this, so that their sums are exact.
 _PREFERENCE_STEPS = 1000
 _HASH_RANGE = 1 << 52

@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -30,19 +31,17 @@ def test_mixed_characters(library):
     rng = random.Random(2)
     pieces = [*"aAbtheInG's 'reİßΣ́eé 　\xa0\x85\x1c\x1f​﻿12²!?$#\n\t\x0b漢字🙂👍🏽", "<|endoftext|>", "the", "ing"]
     words = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
-    for _ in range(3000):
-        text = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 40)))
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    for text, packed in zip(texts, words.encode([t.encode() for t in texts])):
         ids = library.encode(text, add_special_tokens=False).ids
-        packed = words.encode(text.encode())
         assert [int.from_bytes(packed[i : i + 4], "little") for i in range(0, len(packed), 4)] == ids, text
         assert words.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_merges_leftmost_of_equal_ranks():
-    merges = {(1, 1): (0, 2), (2, 2): (1, 3), (2, 1): (2, 4)}
-    assert bpe.merge_word([1] * 7, merges) == [3, 4]
-    assert bpe.merge_word([1], merges) == [1]
-    assert bpe.merge_word([5, 1, 5], merges) == [5, 1, 5]
+    merges = bpe.Merges([(1, 1), (2, 2), (2, 1)], [2, 3, 4])
+    rows = np.array([[1] * 7, [1] + [-1] * 6, [5, 1, 5, -1, -1, -1, -1], [2, 1, 1, -1, -1, -1, -1]], np.int32)
+    assert [[t for t in r if t >= 0] for r in bpe.merge_words(rows, merges).tolist()] == [[3, 4], [1], [5, 1, 5], [3]]
 
 
 def test_no_documents(spark, scratch):

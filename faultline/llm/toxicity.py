@@ -15,12 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.common import saved, unused_name
+from faultline.llm.common import saved
 from faultline.sources.tables import read_table
 
 # Insults and abusive words, by language.
@@ -39,7 +39,8 @@ FOUND_TERMS = 100
 FOUND_SURPRISE = 25.0
 # Lengths of the word beginnings that count as terms of their own.
 STEM_LETTERS = (4, 5)
-HASHED_WORDS = 1 << 18
+VOCABULARY = 1 << 16
+LABEL_MODEL_ROUNDS = 5
 THRESHOLD = 0.7
 DEFAULT_BALANCE = 0.05
 
@@ -86,40 +87,44 @@ class LabelModel:
         return 1 / (1 + F.exp(-F.aggregate(spoken, F.lit(self.base), sum_of)))
 
 
-def fit_label_model(n: int, together: dict[tuple[str, str], int], balance: float) -> LabelModel:
-    """Estimate voters from ``together``, on how many of ``n`` texts each two (or one alone) spoke.
+def fit_label_model(spoken: DataFrame, balance: float) -> LabelModel:
+    """Estimate how often each voter speaks on toxic and on clean texts.
 
-    If voters err independently given the true class, their covariance is balance * (1 - balance)
-    * d_i * d_j, where d is how much likelier a voter speaks on toxic texts. Every triplet of voters
-    gives an estimate of d, and the median is kept. What covariance that leaves over is
-    dependence, and voters that share it split their weight."""
-    names = sorted({a for a, b in together if a == b})
-    if len(names) < 3 or n == 0:
-        prior = math.log(balance / (1 - balance))
-        return LabelModel(prior, dict.fromkeys(names, 3.0 - prior))
+    ``spoken`` has ``votes`` and ``toxic``, NULL where no label is known. Expectation and
+    maximisation alternate: score all texts with the current voters, then count anew how often each
+    voter spoke in either class; known labels stay as they are. Voters that speak together more
+    often than their classes explain are dependent and split their weight. The driver sees
+    one row for each voter, and once for each two."""
+    n = spoken.count()
+    pairs = spoken.select("votes", F.explode("votes").alias("a")).select("a", F.explode("votes").alias("b"))
+    together = {(r.a, r.b): r.n for r in pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = sorted({a for a, _ in together})
+    prior = math.log(balance / (1 - balance))
+    model = LabelModel(prior, dict.fromkeys(names, 3.0 - prior))
+    if not names:
+        return model
     at = {v: i for i, v in enumerate(names)}
     both = np.zeros((len(names), len(names)))
     for (a, b), count in together.items():
-        both[at[a], at[b]] = both[at[b], at[a]] = count / n
-    p = both.diagonal().copy()
-    spread, scale = both - np.outer(p, p), balance * (1 - balance)
-    usual = np.maximum(spread, 1e-12)
-    d = np.empty(len(names))
-    for i in range(len(names)):
-        others = np.delete(np.arange(len(names)), i)
-        estimates = np.outer(usual[i, others], usual[i, others]) / usual[np.ix_(others, others)] / scale
-        d[i] = math.sqrt(np.median(estimates[np.triu_indices(len(others), 1)]))
-    d = np.clip(d, 0, np.minimum(p / balance, (1 - p) / (1 - balance)))
-    floor = 1 / (n + 2)
-    toxic, clean = np.clip(p + (1 - balance) * d, floor, 1 - floor), np.clip(p - balance * d, floor, 1 - floor)
-    deviation = np.sqrt(p * (1 - p))
-    left_over = (spread - scale * np.outer(d, d)) / np.outer(deviation, deviation)
-    np.fill_diagonal(left_over, 0)
-    share = 1 / (1 + np.where(left_over > 0.1, left_over, 0).sum(axis=1))
-    silent = np.log((1 - toxic) / (1 - clean)) * share
-    spoken = np.log(toxic / clean) * share
-    base = math.log(balance / (1 - balance)) + silent.sum()
-    return LabelModel(float(base), {v: float(spoken[i] - silent[i]) for v, i in at.items()})
+        both[at[a], at[b]] = count
+    share = np.ones(len(names))
+    for _ in range(LABEL_MODEL_ROUNDS):
+        p = F.coalesce(F.col("toxic").cast("double"), model.posterior(F.col("votes")))
+        weighed = spoken.select("votes", p.alias("p"))
+        mass = weighed.agg(F.sum("p")).first()[0]
+        spoke = dict(weighed.select(F.explode("votes").alias("v"), "p").groupBy("v").agg(F.sum("p")).collect())
+        heard = np.array([spoke[v] for v in names])
+        toxic = (heard + 0.1) / (mass + 1)
+        clean = (both.diagonal() - heard + 0.1) / (n - mass + 1)
+        explained = mass * np.outer(toxic, toxic) + (n - mass) * np.outer(clean, clean)
+        alone = np.sqrt(both.diagonal())
+        left_over = np.maximum(both - explained, 0) / np.outer(alone, alone)
+        np.fill_diagonal(left_over, 0)
+        share = 1 / (1 + np.where(left_over > 0.1, left_over, 0).sum(axis=1))
+        silent, loud = np.log((1 - toxic) / (1 - clean)) * share, np.log(toxic / clean) * share
+        rate = min(max(mass / n, 1e-4), 0.9)
+        model = LabelModel(float(math.log(rate / (1 - rate)) + silent.sum()), {v: float(loud[i] - silent[i]) for v, i in at.items()})
+    return model
 
 
 def found_terms(labelled: DataFrame) -> list[str]:
@@ -151,39 +156,48 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", words.alias("words")).join(known, "doc_id")
     lexicon = list(dict.fromkeys([*LEXICON, *found_terms(labelled)]))
 
-    texts = docs.select("doc_id", "text", words.alias("words"))
-    spoken = saved(texts.select("doc_id", votes(F.col("text"), F.col("words"), lexicon).alias("votes")), "votes")
-    pairs = spoken.select("votes", F.explode("votes").alias("a")).select("a", F.explode("votes").alias("b")).where("a <= b")
-    together = {(r.a, r.b): r.n for r in pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).collect()}  # voters squared
+    texts = docs.select("doc_id", "text", words.alias("terms"))
+    spoken = texts.select("doc_id", votes(F.col("text"), F.col("terms"), lexicon).alias("votes"))
+    spoken = saved(spoken.join(known, "doc_id", "left").select("votes", "toxic"), "votes")
     n = spoken.count()
     n_known, n_toxic = known.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
     balance = min(max(n_toxic / n_known, 0.01), 0.5) if n_known else DEFAULT_BALANCE
-    model = fit_label_model(n, together, balance)
+    model = fit_label_model(spoken, balance)
 
-    vector, margin = (unused_name(docs.columns, x) for x in ("word_vector", "margin"))
-    hashing = HashingTF(numFeatures=HASHED_WORDS, binary=True, inputCol="words", outputCol=vector)
     part = min(1.0, TRAINING_DOCUMENTS / max(n, 1))
     drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(part * 1_000_000)
-    sample = texts.where(drawn & ~held_out(F.col("doc_id")))
-    posterior = model.posterior(votes(F.col("text"), F.col("words"), lexicon))
-    training = saved(hashing.transform(sample.withColumn("posterior", posterior)).select("doc_id", vector, "posterior"), "toxicity-sample")
-    if training.isEmpty():
-        return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.lit(balance).alias("score"), F.lit(0).alias("predicted"))
-    sides = F.array(F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight")))
-    soft = training.select(vector, F.explode(sides).alias("s")).select(vector, "s.label", F.greatest("s.weight", F.lit(1e-6)).alias("weight"))
+    posterior = model.posterior(votes(F.col("text"), F.col("terms"), lexicon))
+    sample = texts.where(drawn & ~held_out(F.col("doc_id"))).select("doc_id", "terms", posterior.alias("posterior"))
+    weights, base = fit_terms(saved(sample, "toxicity-sample"), known)
+
+    margin = LabelModel(base, weights).posterior(F.array_intersect(terms(F.col("text")), F.array(*map(F.lit, weights)).cast("array<string>")))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), margin.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def fit_terms(sample: DataFrame, known: DataFrame) -> tuple[dict[str, float], float]:
+    """Weights of the telling terms and the base log odds, learned from a bounded ``sample``
+    (doc_id, terms, posterior) and put on the scale of the labels in ``known``."""
+    if sample.isEmpty():
+        return {}, math.log(DEFAULT_BALANCE / (1 - DEFAULT_BALANCE))
+    counter = CountVectorizer(inputCol="terms", outputCol="vector", binary=True, vocabSize=VOCABULARY, minDF=2.0).fit(sample)
+    vectors = saved(counter.transform(sample).select("doc_id", "vector", "posterior"), "toxicity-vectors")
+    sides = F.array(
+        F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight")),
+        F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight")),
+    )
+    soft = vectors.select("vector", F.explode(sides).alias("s")).select("vector", "s.label", F.greatest("s.weight", F.lit(1e-6)).alias("weight"))
     linear = LogisticRegression(
-        featuresCol=vector, weightCol="weight", regParam=3e-4, elasticNetParam=1.0, standardization=False, maxIter=60, rawPredictionCol=margin
+        featuresCol="vector", weightCol="weight", regParam=3e-4, elasticNetParam=1.0, standardization=False, maxIter=60
     ).fit(soft)
-
-    raw = vector_to_array(F.col(margin)).getItem(1)
+    coefficients = linear.coefficients.toArray()
     scale, shift = 1.0, 0.0
-    known_margins = linear.transform(training).select("doc_id", raw.alias("m")).join(known, "doc_id").collect()  # within the sample
-    if 0 < sum(r.toxic for r in known_margins) < len(known_margins):
-        scale, shift = fit_scale(np.array([r.m for r in known_margins]), np.array([r.toxic for r in known_margins], float))
-    scored = linear.transform(hashing.transform(texts)).select("doc_id", (1 / (1 + F.exp(-(raw * scale + shift)))).alias("score"))
-    return scored.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
-    )
+    raw = vector_to_array("rawPrediction").getItem(1)
+    margins = linear.transform(vectors).select("doc_id", raw.alias("m")).join(known, "doc_id").collect()  # within the sample
+    if 0 < sum(r.toxic for r in margins) < len(margins):
+        scale, shift = fit_scale(np.array([r.m for r in margins]), np.array([r.toxic for r in margins], float))
+    telling = {counter.vocabulary[i]: float(coefficients[i] * scale) for i in np.flatnonzero(np.abs(coefficients) > 1e-3)}
+    return telling, float(linear.intercept * scale + shift)
 
 
 def fit_scale(margins: np.ndarray, labels: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.llm import mixing, quality
+from faultline.llm import bpe, mixing, quality, simhash, suffixes
 from faultline.llm.common import saved
 from faultline.sources.tables import read_table
 
 STAGES = [
     ("quality rules", quality.keep_good_documents),
+    ("near duplicates", simhash.keep_one_of_each_group),
+    ("repeated text", suffixes.remove_repeats),
     ("source mixing", mixing.take_mix),
+    ("tokens", bpe.tokenize_documents),
 ]
 
 

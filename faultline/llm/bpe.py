@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ REMEMBERED_BYTES = 100
 # Bytes of text whose new words are merged together.
 BATCH_BYTES = 4_000_000
 
+# Most words: ASCII letters, perhaps with punctuation behind them.
+_PLAIN = re.compile(rb"([A-Za-z]+)([!-&(-/:-;=-@[-`{-~]*)")
 # Characters that need no normalisation but lower case, and how the split pattern sees them.
 _SIMPLE = re.compile("[!-~\xa1-\xff]*")
 _SIMPLE_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼½¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼½¾]+")
@@ -137,11 +140,14 @@ class Vocabulary:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = Merges([(ids[a], ids[b]) for a, b in pairs], [ids[a + b] for a, b in pairs])
         names = {i: t for t, i in {**ids, **self.special}.items()}
-        self.names = [names.get(i, "").encode() for i in range(max(names) + 1)]
+        self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         self.words: dict[bytes, bytes] = {}
 
     def pieces(self, word: bytes) -> list[bytes | int]:
         """What a word splits into: pieces in UTF-8, and ids of special tokens."""
+        if plain := _PLAIN.fullmatch(word):
+            letters, marks = plain.groups()
+            return [letters.lower(), marks] if marks else [letters.lower()]
         text = word.decode("utf-8", "replace")
         if _SIMPLE.fullmatch(text) and "<|" not in text:
             return [p.encode() for p in _SIMPLE_PIECES.findall(text.lower())]
@@ -174,40 +180,56 @@ class Vocabulary:
             found.update((p, packed[a:b]) for p, a, b in zip(some, stops, stops[1:]))
         return found
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Packed token ids of each text."""
-        split = [t.split() for t in texts]
-        words = self.words
-        new = [w for w in set().union(*split) if w not in words]
-        if len(words) + len(new) > REMEMBERED_WORDS:
-            words.clear()
-            new = list(set().union(*split))
+    def learn(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of different words; new ones are merged together and remembered."""
+        known = self.words
+        new = [w for w in words if w not in known]
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            self.words = known = {w: known[w] for w in words if w in known}
         cut = [self.pieces(w) for w in new]
         packed = self.merged(list({p for pieces in cut for p in pieces if isinstance(p, bytes)})) if new else {}
         for word, pieces in zip(new, cut):
-            words[word] = b"".join(packed[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in pieces)
-        encoded = [b"".join(map(words.__getitem__, s)) for s in split]
+            if len(pieces) == 1 and isinstance(pieces[0], bytes):
+                known[word] = packed[pieces[0]]
+            else:
+                known[word] = b"".join([packed[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in pieces])
+        found = [known[w] for w in words]
         for word in new:
             if len(word) > REMEMBERED_BYTES:
-                del words[word]
-        return encoded
+                del known[word]
+        return found
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids`` as the file's decoder builds it; without one, tokens joined by spaces."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text. Each different word is looked up once."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        packed = self.learn(coded.dictionary.cast(pa.binary()).to_pylist())
+        ids = np.frombuffer(b"".join(packed), "<i4")
+        length = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        start = np.cumsum(length) - length
+        word = coded.indices.to_numpy()
+        ends = np.append(0, np.cumsum(length[word]))
+        places = np.repeat(start[word] - ends[:-1], length[word]) + np.arange(ends[-1])
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids[places]))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of lists of ids as the file's decoder builds them; without one, tokens joined by spaces."""
+        tokens = pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values))
         if self.decoder is None:
-            return b" ".join(map(self.names.__getitem__, ids)).decode()
-        return self.decoder.decode([self.names[i].decode() for i in ids])
+            return pc.binary_join(tokens, " ")
+        return pa.array([self.decoder.decode(t) for t in tokens.to_pylist()], pa.string())
 
 
-def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
-    some, size = [], 0
-    for t in texts:
-        some.append(t)
-        size += len(t)
-        if size >= BATCH_BYTES:
-            yield some
-            some, size = [], 0
-    yield some
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``BATCH_BYTES``."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(texts):
+        done = sizes[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(sizes, done + BATCH_BYTES)))
+        yield texts.slice(start, stop - start)
+        start = stop
 
 
 @lru_cache(maxsize=4)
@@ -227,12 +249,10 @@ def encode(text: Column, file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(file)
-        packed = [p for some in _slices([t or b"" for t in texts.to_pylist()]) for p in vocabulary.encode(some)]
-        offsets = np.zeros(len(packed) + 1, np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        parts = [vocabulary.encode(part) for part in _parts(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return ids_of(text.cast("binary"))
+    return ids_of(text)
 
 
 def decode(ids: Column, file: str) -> Column:
@@ -240,8 +260,7 @@ def decode(ids: Column, file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts_of(lists: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(file)
-        return pa.array([vocabulary.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+        return _vocabulary(file).decode(lists)
 
     return texts_of(ids)
 

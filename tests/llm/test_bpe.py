@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,10 +33,10 @@ def test_mixed_characters(library):
     pieces = [*"aAbtheInG's 'reİßΣ́eé 　\xa0\x85\x1c\x1f​﻿12²!?$#\n\t\x0b漢字🙂👍🏽", "<|endoftext|>", "the", "ing"]
     words = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
-    for text, packed in zip(texts, words.encode([t.encode() for t in texts])):
-        ids = library.encode(text, add_special_tokens=False).ids
-        assert [int.from_bytes(packed[i : i + 4], "little") for i in range(0, len(packed), 4)] == ids, text
-        assert words.decode(ids) == library.decode(ids, skip_special_tokens=False)
+    found = words.encode(pa.array(texts))
+    for text, ids, decoded in zip(texts, found.to_pylist(), words.decode(found).to_pylist()):
+        assert ids == library.encode(text, add_special_tokens=False).ids, text
+        assert decoded == library.decode(ids, skip_special_tokens=False)
 
 
 def test_merges_leftmost_of_equal_ranks():

@@ -15,7 +15,7 @@ SPACE_PATTERN = r"[ \t-\r]+"
 WORD_PATTERN = r"[^ \t-\r]++"
 
 # A table of up to this many rows of a few numbers each is sent to every executor.
-SMALL_TABLE_ROWS = 50_000
+SMALL_TABLE_ROWS = 200_000
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:

@@ -81,31 +81,35 @@ def mix(docs: DataFrame, size: Column, ident: Sequence[str], keep: Sequence[str]
     )
     plan = saved(source_targets(totals), "mix-targets")
 
-    # The preference of a document for being taken: 0 for the shortest, near 1 for very long ones.
-    mean = F.col("source_size") / F.col("_n")
-    preference = F.floor(_PREFERENCE_STEPS * F.col(n) / (F.col(n) + mean))
+    def preference(of) -> Column:
+        """How much a document is preferred: 0 for the shortest, near 1 for very long ones."""
+        mean = of("source_size") / of("_n")
+        return F.floor(_PREFERENCE_STEPS * F.col(n) / (F.col(n) + mean))
+
+    def draw(of) -> tuple[Column, Column]:
+        """A document's certain copies and its ranking key, from the columns ``of`` its source."""
+        rate = of("_rate")
+        lean = F.least(rate, MAX_REPEATS - rate) * LENGTH_TILT
+        expected = rate + lean * (preference(of) - of("_preferred") / of("source_size")) / _PREFERENCE_STEPS
+        whole = F.floor(expected)
+        chance = expected - whole
+        # Random odds over inclusion odds, against the source's mean inclusion odds, on a scale from 0 to 1.
+        odds = F.col(u) / (1 - F.col(u)) * (1 - chance) / chance
+        typical = rate - F.floor(rate)
+        scaled = odds * F.when(typical > 0, typical / (1 - typical)).otherwise(1.0)
+        return whole, F.when(chance > 0, scaled / (1 + scaled))
 
     def of_source(rows: DataFrame, table: DataFrame) -> DataFrame:
         right = small_or_shuffled(table)
         return rows.join(right, rows[s].eqNullSafe(right["source"]), "left").drop("source")
 
-    means = of_source(narrow, plan).groupBy(F.col(s).alias("_s")).agg(F.sum(preference * F.col(n)).alias("_preferred"))
+    means = of_source(narrow, plan).groupBy(F.col(s).alias("_s")).agg(F.sum(preference(F.col) * F.col(n)).alias("_preferred"))
     plan = saved(
         plan.join(means, plan["source"].eqNullSafe(means["_s"]), "left").drop("_s")
         .withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)),
         "mix-rates",
     )
-    rate = F.col("_rate")
-    lean = F.least(rate, MAX_REPEATS - rate) * LENGTH_TILT
-    expected = rate + lean * (preference - F.col("_preferred") / F.col("source_size")) / _PREFERENCE_STEPS
-    whole = F.floor(expected)
-    chance = expected - whole
-    # Random odds over inclusion odds, against the source's mean inclusion odds, on a scale from 0 to 1.
-    odds = F.col(u) / (1 - F.col(u)) * (1 - chance) / chance
-    typical = rate - F.floor(rate)
-    scaled = odds * F.when(typical > 0, typical / (1 - typical)).otherwise(1.0)
-    key = F.when(chance > 0, scaled / (1 + scaled))
-
+    whole, key = draw(F.col)
     keyed = of_source(narrow, plan).select(
         F.col(s).alias("source"), F.col(n).alias("size"), key.alias("key"), whole.alias("whole"), "target"
     )
@@ -138,13 +142,16 @@ def mix(docs: DataFrame, size: Column, ident: Sequence[str], keep: Sequence[str]
     ).select("_f", "floor", "cut")
     plan = saved(plan.join(cuts, plan["source"].eqNullSafe(cuts["_f"]), "left").drop("_f"), "mix-plan")
 
-    taken = whole + F.coalesce(((key <= F.col("cut")) | (key < F.col("floor"))).cast("int"), F.lit(0))
-    result = unused_name(keep, "mix")
-    return of_source(sized, plan).select(
+    result, own = unused_name(keep, "mix"), unused_name([*keep, n, s, u], "mix_plan")
+    of = lambda name: F.col(own)[name]
+    whole, key = draw(of)
+    sampled = F.coalesce((key <= of("cut")) | (key < of("floor")), F.lit(False)).cast("int")
+    right = small_or_shuffled(plan).select(F.struct(*plan.columns).alias(own))
+    return sized.join(right, sized[s].eqNullSafe(of("source")), "left").select(
         *keep,
         F.struct(
-            F.col(n).alias("size"), F.col("source_size"), F.col("target"),
-            F.when(F.col(n) > 0, taken).otherwise(0).cast("int").alias("copies"),
+            F.col(n).alias("size"), of("source_size").alias("source_size"), of("target").alias("target"),
+            F.when(F.col(n) > 0, whole + sampled).otherwise(0).cast("int").alias("copies"),
         ).alias(result),
     )
 

@@ -230,10 +230,10 @@ def judge(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) ->
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
     judged = judge(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"), ["doc_id"])
-    first = MEASURES[:5]
+    measures, verdict = (judged[c] for c in judged.columns[-2:])
     return judged.select(
-        "doc_id", *(F.col("measures")[c].alias(c) for c in first), "verdict.base_failed", "verdict.kept",
-        *(F.col("measures")[c].alias(c) for c in MEASURES[5:]),
+        "doc_id", *(measures[c].alias(c) for c in MEASURES[:5]), verdict["base_failed"].alias("base_failed"),
+        verdict["kept"].alias("kept"), *(measures[c].alias(c) for c in MEASURES[5:]),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.common import saved
+from faultline.llm.common import saved, small_or_shuffled
 from faultline.sources.tables import read_table
 
 # Insults and abusive words, by language.
@@ -153,7 +153,8 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of a text without any telling word."""
     words = terms(F.col("text"))
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-    labelled = docs.select("doc_id", words.alias("words")).join(known, "doc_id")
+    known = small_or_shuffled(saved(known, "toxicity-labels"))
+    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", words.alias("words"))
     lexicon = list(dict.fromkeys([*LEXICON, *found_terms(labelled)]))
 
     texts = docs.select("doc_id", "text", words.alias("terms"))

@@ -54,11 +54,12 @@ def terms(text: Column) -> Column:
     """The different words of a text (lower-case runs of letters) and the beginnings of longer
     words, marked with ``~``, which inflected and compound words share."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-    stems = (
-        F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.left(w, F.lit(n)), F.lit("~")))
-        for n in STEM_LETTERS
-    )
-    return F.array_distinct(F.concat(words, *stems))
+
+    def stems(letters: int) -> Column:
+        longer = F.filter(words, lambda w: F.length(w) > letters)
+        return F.transform(longer, lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("~")))
+
+    return F.array_distinct(F.concat(words, *map(stems, STEM_LETTERS)))
 
 
 def votes(text: Column, words: Column, lexicon: list[str]) -> Column:

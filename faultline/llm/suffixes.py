@@ -195,68 +195,104 @@ def _quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for w in wanted:
                 start, anchor = w["start"], w["start"] + w["at"]
                 end = start + w["strings"] - 1 + REPEAT_BYTES
-                rows.append((w["anchor"], doc, w["tag"], start, w["strings"], text[start:anchor], text[anchor + ANCHOR_BYTES : end]))
-        yield pd.DataFrame(rows, columns=["anchor", "doc", "tag", "start", "strings", "left", "right"])
-
-
-def recurring(group: list[tuple]) -> Iterator[tuple[int, int, int, int]]:
-    """Which strings of the given stretches start earlier elsewhere among them.
-
-    A stretch is (anchor, doc, tag, start, strings, left, right) with the bytes on both sides of its
-    anchor. Yields (doc, tag, start, stop) for each run of bytes to remove. One symbol
-    stands for an anchor, so equal strings are equal stretches of ``symbols``."""
+                rows.append((w["anchor"], doc, w["tag"], start, text[start:anchor], text[anchor + ANCHOR_BYTES : end]))
+        yield pd.DataFrame(rows, columns=["anchor", "doc", "tag", "start", "left", "right"])
+
+
+def _longest_shared(parts: list[bytes]) -> list[int]:
+    """For each of several different or equal strings, the longest prefix that another one has too."""
+    shared = [0] * len(parts)
+    order = sorted(range(len(parts)), key=parts.__getitem__)
+    for i, j in zip(order, order[1:]):
+        a, b = parts[i], parts[j]
+        n = min(len(a), len(b))
+        if a[:n] != b[:n]:
+            different = int.from_bytes(a[:n], "little") ^ int.from_bytes(b[:n], "little")
+            n = ((different & -different).bit_length() - 1) // 8
+        shared[i], shared[j] = max(shared[i], n), max(shared[j], n)
+    return shared
+
+
+def shared_surroundings(rows: list[tuple]) -> dict[tuple[int, bytes, bytes], list[tuple[int, int, int]]]:
+    """What other occurrences of an anchor can have in common with each of ``rows``.
+
+    A row is (anchor, doc, tag, start, left, right) with the bytes on both sides of the anchor, all
+    rows of one anchor. Bytes further out than any other row agrees lie in no recurring string.
+    Returns the distinct surroundings that can hold one, with their places (doc, tag, start)."""
+    lefts = _longest_shared([r[4][::-1] for r in rows])
+    rights = _longest_shared([r[5] for r in rows])
+    found: dict[tuple[int, bytes, bytes], list[tuple[int, int, int]]] = {}
+    for (anchor, doc, tag, start, left, right), before, behind in zip(rows, lefts, rights):
+        if before + ANCHOR_BYTES + behind >= REPEAT_BYTES:
+            cut = len(left) - before
+            found.setdefault((anchor, left[cut:], right[:behind]), []).append((doc, tag, start + cut))
+    return found
+
+
+def recurring(surroundings: dict[tuple[int, bytes, bytes], list[tuple[int, int, int]]]) -> Iterator[tuple[int, int, int, int]]:
+    """Which 100-byte strings of ``surroundings`` (see above) start earlier elsewhere among them.
+
+    Yields (doc, tag, start, stop) for each run of bytes to remove. One symbol stands for
+    an anchor, so strings are equal if the symbols are."""
     symbols: list[int] = []
-    owner, names = [], {}
-    for i, (anchor, _, _, _, strings, left, right) in enumerate(group):
-        owner.append((len(symbols), strings))
+    owners, firsts, names = list(surroundings.values()), [], {}
+    ends = 257 + len(owners)
+    whose: list[int] = []
+    for i, (anchor, left, right) in enumerate(surroundings):
+        firsts.append(len(symbols))
+        strings = len(left) + ANCHOR_BYTES + len(right) - REPEAT_BYTES + 1
         symbols += [b + 1 for b in left]
         symbols.append(257 + names.setdefault(anchor, len(names)))
         symbols += [b + 1 for b in right]
-        symbols.append(1 + 256 + len(group) + 1 + i)  # ends a stretch; differs from all others
+        symbols.append(ends + i)  # differs from all others
+        whose += [i] * strings + [-1] * (len(symbols) - firsts[-1] - strings)
     symbols.append(0)
+    whose.append(-1)
     length = REPEAT_BYTES - ANCHOR_BYTES + 1
     text = np.array(symbols, np.uint32).tobytes()
-    whose = np.full(len(symbols), -1)
-    for i, (at, strings) in enumerate(owner):
-        whose[at : at + strings] = i
-    order = np.array(suffix_order(symbols))
-    starts = order[whose[order] >= 0]  # suffixes that begin a 100-byte string
-    again: dict[int, list[int]] = {}
-    for _, equal in groupby(starts.tolist(), lambda s: text[4 * s : 4 * (s + length)]):
-        equal = list(equal)
-        if len(equal) > 1:
-            found = [(group[i][1], group[i][3] + s - owner[i][0], i) for s in equal for i in (int(whose[s]),)]
+    starts = [s for s in suffix_order(symbols) if whose[s] >= 0]  # suffixes that begin a 100-byte string
+    again: dict[tuple[int, int], list[int]] = {}
+    for _, equal in groupby(starts, lambda s: text[4 * s : 4 * (s + length)]):
+        found = [(doc, start + s - firsts[whose[s]], tag) for s in equal for doc, tag, start in owners[whose[s]]]
+        if len(found) > 1:
             earliest = min(found)[:2]
-            for doc, start, i in found:
+            for doc, start, tag in found:
                 if (doc, start) > earliest:
-                    again.setdefault(i, []).append(start)
-    for i, covered in again.items():
+                    again.setdefault((doc, tag), []).append(start)
+    for (doc, tag), covered in again.items():
         covered.sort()
         begin = previous = covered[0]
-        for s in [*covered[1:], None]:
-            if s is None or s > previous + REPEAT_BYTES:
-                yield group[i][1], group[i][2], begin, previous + REPEAT_BYTES
+        for s in covered[1:]:
+            if s > previous + REPEAT_BYTES:
+                yield doc, tag, begin, previous + REPEAT_BYTES
                 begin = s
             previous = s
+        yield doc, tag, begin, previous + REPEAT_BYTES
 
 
 def _sort_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sort the suffixes of whole anchor groups, which arrive one after the other."""
+    """Sort suffixes around anchors; all rows of an anchor arrive one after the other."""
+    held: dict = {}
+    symbols = 0
+    rows: list[tuple] = []
 
-    def found(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(list(recurring(rows)), columns=["doc", "tag", "start", "stop"])
+    def sorted_out() -> pd.DataFrame:
+        return pd.DataFrame(list(recurring(held)), columns=["doc", "tag", "start", "stop"])
 
-    held, symbols, last = [], 0, None
     for batch in batches:
         for row in batch.itertuples(index=False, name=None):
-            if row[0] != last and symbols >= SORT_BATCH_SYMBOLS:
-                yield found(held)
-                held, symbols = [], 0
-            held.append(row)
-            symbols += len(row[5]) + len(row[6]) + 2
-            last = row[0]
+            if rows and row[0] != rows[0][0]:
+                found = shared_surroundings(rows)
+                held |= found
+                symbols += sum(len(left) + len(right) + 2 for _, left, right in found)
+                rows = []
+                if symbols >= SORT_BATCH_SYMBOLS:
+                    yield sorted_out()
+                    held, symbols = {}, 0
+            rows.append(row)
+    held |= shared_surroundings(rows)
     if held:
-        yield found(held)
+        yield sorted_out()
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -284,7 +320,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     wanted = ranked.where("leads").groupBy("doc", "tag").agg(F.collect_list(F.struct("anchor", "tag", "start", "strings", "at")).alias("wanted"))
     quoted = texts.join(wanted, ["doc", "tag"]).dropDuplicates(["doc", "tag"]).select("doc", "text", "wanted").mapInPandas(
-        _quote, "anchor long, doc long, tag long, start int, strings int, left binary, right binary"
+        _quote, "anchor long, doc long, tag long, start int, left binary, right binary"
     )
     sorted_out = quoted.repartition(int(to_anchor), "anchor").sortWithinPartitions("anchor").mapInPandas(
         _sort_groups, "doc long, tag long, start int, stop int"

@@ -26,7 +26,7 @@ from faultline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A worker forgets its words when it remembers this many, and never keeps longer ones than this.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 750_000
 REMEMBERED_BYTES = 100
 # Bytes of text whose new words are merged together.
 BATCH_BYTES = 4_000_000

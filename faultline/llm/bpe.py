@@ -26,10 +26,10 @@ from faultline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A worker forgets its words when it remembers this many, and never keeps longer ones than this.
-REMEMBERED_WORDS = 750_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 100
 # Bytes of text whose new words are merged together.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 # Most words: ASCII letters, perhaps with punctuation behind them.
 _PLAIN = re.compile(rb"([A-Za-z]+)([!-&(-/:-;=-@[-`{-~]*)")

@@ -7,10 +7,11 @@ aggregation buffer, which does not survive a group holding a large part of a
 1. per group, ``count`` and two ``percentile_approx`` values that bracket the
    target ranks (map-side combinable sketches);
 2. per group, how many values fall below the bracket and inside it;
-3. once every bracket holds at most ``max_bracket_rows`` values, those values
-   are ranked with a window and the two neighbours of position ``q * (n - 1)``
-   are interpolated. Otherwise the bracket is narrowed again (step 1 on the
-   bracket rows only).
+3. once every bracket holds at most about ``max_bracket_rows`` different values,
+   equal values are counted and the counts added up in order, which gives the two
+   neighbours of position ``q * (n - 1)`` to interpolate. Otherwise the bracket
+   is narrowed again (step 1 on the bracket rows only). However often a value
+   occurs, it is one row to the task that ranks it.
 
 The input is persisted for the few passes and released before returning. The
 result is small (one row per group) and is returned as a new DataFrame.
@@ -98,23 +99,28 @@ def _exact(spark, data: DataFrame, by, accuracy: int, max_bracket_rows: int) ->
         )
     if not groups:
         return _result(spark, data, by, [])
-    rounds = 8
-    for round_no in range(rounds):
+    while True:
         gdf = _groups_frame(spark, data, by, groups)
         counted = _join_groups(data, gdf, by, len(groups)).groupBy(*by).agg(
             F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
             F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
+            F.approx_count_distinct(
+                F.when((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")), F.col("_v"))
+            ).alias("_values"),
         )
-        counts = {tuple(r[c] for c in by): (r["_below"], r["_inside"]) for r in counted.collect()}
+        counts = {tuple(r[c] for c in by): (r["_below"], r["_inside"], r["_values"]) for r in counted.collect()}
         for g in groups:
-            below, inside = counts[tuple(g[c] for c in by)]
+            below, inside, values = counts[tuple(g[c] for c in by)]
             if below > g["_k0"] or below + inside < g["_k1"] + 1:
                 # The sketch missed: use the whole range, whose counts are known.
-                g["_lo"], g["_hi"], below, inside = g["_min"], g["_max"], 0, g["n"]
-            g["_below"], g["_inside"] = below, inside
-        if max(g["_inside"] for g in groups) <= max_bracket_rows or round_no == rounds - 1:
+                g["_lo"], g["_hi"], below, inside, values = g["_min"], g["_max"], 0, g["n"], g["n"]
+            g["_below"], g["_inside"], g["_values"] = below, inside, values
+        if max(g["_values"] for g in groups) <= max_bracket_rows:
             break
+        brackets = [(g["_lo"], g["_hi"]) for g in groups]
         groups = _narrow(spark, data, by, groups, accuracy)
+        if brackets == [(g["_lo"], g["_hi"]) for g in groups]:  # no sketch can cut these any finer
+            break
     return _select_in_brackets(spark, data, by, groups)
 
 
@@ -166,19 +172,18 @@ def _select_in_brackets(spark, data: DataFrame, by, groups) -> DataFrame:
     inside = _join_groups(data, gdf, by, len(groups)).where(
         (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     )
-    w = Window.partitionBy(*by).orderBy("_v")
-    ranked = inside.select(*by, "_v", (F.row_number().over(w) - 1).alias("_r"))
+    w = Window.partitionBy(*by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = inside.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = counted.select(*by, "_v", "_c", F.sum("_c").over(w).alias("_end"))
     keyed = {tuple(g[c] for c in by): g for g in groups}
     wanted = spark.createDataFrame(
         [tuple(g[c] for c in by) + (g["_k0"] - g["_below"], g["_k1"] - g["_below"]) for g in groups],
         T.StructType(_key_fields(data, by)
                      + [T.StructField("_r0", T.LongType()), T.StructField("_r1", T.LongType())]),
     )
-    picked = _join_groups(ranked, wanted, by, len(groups)).where(
-        (F.col("_r") == F.col("_r0")) | (F.col("_r") == F.col("_r1"))
-    ).groupBy(*by).agg(
-        F.max(F.when(F.col("_r") == F.col("_r0"), F.col("_v"))).alias("_a"),
-        F.max(F.when(F.col("_r") == F.col("_r1"), F.col("_v"))).alias("_b"),
+    holds = lambda r: (F.col(r) < F.col("_end")) & (F.col(r) >= F.col("_end") - F.col("_c"))
+    picked = _join_groups(ranked, wanted, by, len(groups)).where(holds("_r0") | holds("_r1")).groupBy(*by).agg(
+        F.max(F.when(holds("_r0"), F.col("_v"))).alias("_a"), F.max(F.when(holds("_r1"), F.col("_v"))).alias("_b")
     )
     values = {}
     rows = picked.collect()

@@ -9,6 +9,8 @@ that small table, and finish with windows inside each bucket only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,21 +67,27 @@ def running_sums(
     order: str,
     sums: Sequence[str],
     descending: bool = False,
-    buckets: int = 64,
-    accuracy: int = 10_000,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
 ) -> DataFrame:
     """Add ``{c}_cum`` for each column of ``sums``: the running sum per group of
     ``by`` in ``order`` (rows with equal ``order`` are summed in any order;
     callers pass one row per distinct order value).
 
-    Buckets are value ranges cut at approximate quantiles of ``order`` per
-    group, so each bucket holds about ``1 / buckets`` of its group."""
+    Buckets are value ranges cut at approximate quantiles of ``order`` per group;
+    there are as many as the largest group needs to keep them near ``bucket_rows``."""
     by = list(by)
+    largest = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    buckets = max(2, -(-largest // bucket_rows))
+    accuracy = max(10_000, 20 * buckets)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*by).agg(
         F.percentile_approx(order, F.array(*[F.lit(p) for p in probs]), accuracy).alias("_cuts")
     )
-    joined = df.join(cuts, _eq(df, cuts, by), "inner").drop(*[cuts[c] for c in by]) if by else df.crossJoin(cuts)
+    # Sketches may differ between runs of one plan, so the cuts are fixed first.
+    keys = [f"_group{i}" for i in range(len(by))]
+    cuts = cuts.select(*(F.col(c).alias(k) for c, k in zip(by, keys)), "_cuts").checkpoint(eager=True)
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
+    joined = df.join(cuts, reduce(and_, same)).drop(*keys) if by else df.crossJoin(cuts)  # one row
     v = F.col(order)
     keyed = joined.withColumn(
         "_b", F.size(F.filter(F.col("_cuts"), lambda c: c < v)) if not descending

@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(asset)`` sends a whole series to one task, so an asset
 holding a third of all rows would be processed by a single core. Here every
-series is cut into time blocks sized from its own row count and time span, and
-windows run per (series, block). Rows near a block edge -- the first
+long series is cut into blocks of about equal row count, and windows run per
+(series, block). Rows near a block edge -- the first
 ``K + L`` and last ``K + L`` of each block, for ``K`` lags and ``L`` leads --
 are copied into a small edge table, re-windowed per series, and their values
 replace the block-local ones. Positions and running sums get per-block offsets
@@ -15,6 +15,8 @@ The result equals a plain per-series window exactly, whatever the block size.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 # small enough that a block always fits one task.
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
 
-# Above this many series the per-series block table is joined without a
-# broadcast hint; below it the table is tiny and broadcast.
+# No series is cut into more blocks than this; beyond it, blocks grow.
+MAX_BLOCKS = 10_000
+
+# Above this many cuts the table of cuts is joined without a broadcast hint.
 BROADCAST_SERIES_LIMIT = 2_000_000
 
 
@@ -55,28 +59,36 @@ def assign_blocks(
 ) -> DataFrame:
     """Add ``_blk``: a block number per series, increasing with ``order_by``.
 
-    Each series gets a block width of ``span * rows_per_block / rows`` so that
-    a busy series is cut into proportionally more blocks."""
+    A series of more than ``rows_per_block`` rows is cut at quantiles of its order, so
+    blocks hold about as many rows each, however unevenly the rows are spread. Shorter
+    series stay in one block."""
     o = _order_value(df, order_by)
-    stats = df.groupBy(*series_by).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(o).alias("_lo"), F.max(o).alias("_hi")
-    )
-    span = F.col("_hi") - F.col("_lo")
-    width = span * F.lit(float(rows_per_block)) / F.col("_n")
-    stats = stats.select(
-        *series_by,
-        "_lo",
-        F.when(width > 0, width).otherwise(F.lit(1.0)).alias("_width"),
+    counts = df.groupBy(*series_by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_block)
+    most = counts.agg(F.count(F.lit(1)), F.max("_n")).first()
+    if not most[0]:
+        return df.withColumn("_blk", F.lit(0).cast("long"))
+    blocks = min(MAX_BLOCKS, -(-most[1] // rows_per_block))
+    grid = F.array(*(F.lit(i / blocks) for i in range(1, blocks)))
+    cuts = df.groupBy(*series_by).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(o, grid, max(10_000, 20 * blocks)).alias("_cuts")
+    ).where(F.col("_n") > rows_per_block)
+    # A series shorter than the longest needs only every so many of the cuts.
+    own = F.ceil(F.col("_n") / rows_per_block)
+    needed = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.least(own, F.lit(blocks)) - 1, F.lit(1)).cast("int")),
+        lambda i: F.get("_cuts", F.least(F.floor(i * blocks / own).cast("int"), F.lit(blocks - 1)) - 1),
     )
+    # Sketches may differ between runs of one plan, so the cuts are fixed first.
+    keys = [f"_series{i}" for i in range(len(series_by))]
+    cuts = cuts.select(*(F.col(c).alias(k) for c, k in zip(series_by, keys)), needed.alias("_cuts")).checkpoint(eager=True)
+    right = F.broadcast(cuts) if most[0] * blocks <= BROADCAST_SERIES_LIMIT else cuts
     if series_by:
-        n_series = stats.count()
-        right = F.broadcast(stats) if n_series <= BROADCAST_SERIES_LIMIT else stats
-        joined = df.join(right, _eq(df, stats, series_by), "inner").drop(*[stats[c] for c in series_by])
+        same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(series_by, keys)]
+        joined = df.join(right, reduce(and_, same), "left").drop(*keys)
     else:
-        joined = df.crossJoin(F.broadcast(stats))
-    return joined.withColumn(
-        "_blk", F.floor((o - F.col("_lo")) / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
+        joined = df.crossJoin(F.broadcast(cuts))  # one row
+    before = F.size(F.filter(F.col("_cuts"), lambda c: c < o))
+    return joined.withColumn("_blk", F.when(F.col("_cuts").isNotNull(), before).otherwise(0).cast("long")).drop("_cuts")
 
 
 def with_neighbours(

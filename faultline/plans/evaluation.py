@@ -14,8 +14,10 @@ from faultline.operators import evaluation as E
 from faultline.sources.tables import read_table
 
 RUN = ["run_id"]
-# Bins per run for the approximate AUC; the error is below 0.5 / bins.
-APPROX_AUC_BINS = 1_000
+# Bins per run for the approximate AUC.
+APPROX_AUC_BINS = 400
+# Tables with a row of bin borders for each run are broadcast up to this many runs.
+BROADCAST_RUNS_LIMIT = 5_000
 
 
 def scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,12 +160,18 @@ FROM ({RATES_SQL}) AS r JOIN ({ROC_AUC_SQL}) AS a ON r.run_id = a.run_id
 
 
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AUC per run from scores rounded onto a fixed grid of bins: one small
-    aggregate, error at most half a bin's share of pairs."""
+    """AUC per run from scores put into bins of about equal row count, whatever their
+    range. Only tied scores can fill a bin with more than its share, and ties
+    earn half credit anyway, so the error stays below 1 / APPROX_AUC_BINS."""
     df = E.counted(scores(spark, base_dir))
-    lo_hi = df.groupBy("run_id").agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    width = F.greatest(F.col("_hi") - F.col("_lo"), F.lit(1e-300)) / F.lit(APPROX_AUC_BINS)
-    binned = df.join(F.broadcast(lo_hi), "run_id").withColumn(
-        "score", F.least(F.floor((F.col("score") - F.col("_lo")) / width), F.lit(APPROX_AUC_BINS - 1)).cast("double")
+    cuts = df.groupBy("run_id").agg(
+        F.percentile_approx("score", F.array(*(F.lit(i / APPROX_AUC_BINS) for i in range(1, APPROX_AUC_BINS))), 10_000).alias("_cuts")
     )
-    return E.roc_auc(binned, RUN)
+    right = F.broadcast(cuts) if cuts.count() <= BROADCAST_RUNS_LIMIT else cuts
+    # Find the bin in two steps: first among every 20th cut, then among the cuts before it.
+    score, step = F.col("score"), 20
+    passed = lambda a: F.size(F.filter(a, lambda c: c < score))
+    coarse = passed(F.transform(F.sequence(F.lit(step), F.lit(APPROX_AUC_BINS - 1), F.lit(step)), lambda i: F.get("_cuts", i - 1)))
+    binned = df.join(right, "run_id").withColumn("_from", coarse * step)
+    fine = passed(F.slice("_cuts", F.col("_from") + 1, F.lit(step)))
+    return E.roc_auc(binned.withColumn("score", (F.col("_from") + fine).cast("double")), RUN)

@@ -28,6 +28,7 @@ from faultline.operators.features import (
 from faultline.operators.quantiles import approx_quantiles, exact_quantiles
 from faultline.operators.series import with_neighbours
 from faultline.plans.sql import CLEAN_READINGS, NAN_TO_NULL, PRESENT, TOTAL
+from faultline.sources.storage import new_work_dir
 from faultline.sources.tables import read_table
 
 SERIES = ("asset_id",)
@@ -387,9 +388,12 @@ FROM clean_total c LEFT JOIN m ON c.preset_1 = m.preset_1 AND c.preset_2 = m.pre
 """
 
 
-def fit_feature_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Statistics a model carries: global median, regime medians, sensor thresholds."""
-    return fit_baselines(with_sensor_stats(clean(spark, base_dir))).table()
+def fit_feature_baselines(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Statistics a model carries: global median, regime medians, sensor thresholds,
+    saved as ``statistics/`` in the model's folder."""
+    path = f"{model_dir or new_work_dir(spark, 'model')}/statistics"
+    fit_baselines(with_sensor_stats(clean(spark, base_dir))).table().coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 FIT_FEATURE_BASELINES_SQL = f"""

@@ -80,3 +80,13 @@ def test_one_class_and_constant_scores(spark):
     assert sum(r.density * (r.upper - r.lower) for r in h) == pytest.approx(1.0)
     r = E.with_rates(E.confusion(df, ["run_id"])).collect()[0]
     assert r.precision is None and r.f1 is None and r.recall == 0.0
+
+
+def test_approximate_auc_holds_on_crowded_scores(spark, scratch):
+    """Low scores close together and one outlier: the binned area stays near the exact one."""
+    n = 40_000
+    score = F.when(F.col("id") == 0, 1.0).otherwise(0.01 + 1e-6 * (F.col("id") * 7919 % n) + F.when(F.col("id") % 4 == 0, 0.012).otherwise(0.0))
+    rows = spark.range(n).select(F.lit(1).cast("long").alias("run_id"), F.col("id").alias("reading_id"), (F.col("id") % 4 == 0).cast("int").alias("label"), score.alias("score"))
+    rows.write.parquet(f"{scratch}/holdout_scores.parquet")
+    exact, near = (job(spark, scratch).first().auc for job in (Q.roc_auc, Q.approx_roc_auc))
+    assert 0.6 < exact < 0.95 and abs(exact - near) < 0.005

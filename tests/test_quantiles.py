@@ -52,3 +52,10 @@ def test_approx_within_rank_error(values):
         vs = np.array([v for k, v in rows if k == g and v is not None and not np.isnan(v)])
         below, at_or_below = (vs < got[g]).sum(), (vs <= got[g]).sum()
         assert below <= 0.5 * n + 0.01 * n and at_or_below >= 0.5 * n - 0.01 * n
+
+
+def test_tied_values_are_one_row_to_the_ranking_task(spark):
+    df = spark.range(0, 50_000).select(F.when(F.col("id") % 5 < 4, 3.0).otherwise(F.col("id").cast("double")).alias("v"))
+    values = np.array([3.0 if i % 5 < 4 else float(i) for i in range(50_000)])
+    for q in (0.5, 0.79, 0.9):
+        assert exact_quantiles(df, "v", [], q, 100, 1_000).first().quantile == pytest.approx(np.quantile(values, q))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from faultline.operators.series import with_neighbours
+from faultline.operators.series import assign_blocks, with_neighbours
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +53,10 @@ def test_empty_and_single_row(spark):
     one = spark.createDataFrame([(1, 5.0)], "asset long, v double").withColumn("ts", F.current_timestamp())
     r = with_neighbours(one, ["asset"], "ts", lags={"v": 2}, leads={"v": 1}).collect()[0]
     assert r.v_lag1 is None and r.v_lead1 is None and r._pos == 1
+
+
+def test_one_early_reading_does_not_crowd_a_block(spark):
+    late = spark.range(0, 20_000).select(F.lit(1).alias("asset"), (F.col("id") + 1_700_000_000).cast("timestamp").alias("ts"))
+    df = late.unionByName(spark.range(1).select(F.lit(1).alias("asset"), F.lit(0).cast("timestamp").alias("ts")))
+    sizes = [r["count"] for r in assign_blocks(df, ["asset"], "ts", 1_000).groupBy("_blk").count().collect()]
+    assert max(sizes) <= 2_000 and sum(sizes) == 20_001

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from faultline import FEATURES
 from faultline.operators.logistic import SingleClassError, Spec, check_two_classes, fit_many
 from faultline.operators.sampling import ceil_fraction, holdout_split
-from faultline.operators.search import c_grid, candidates
+from faultline.operators.scoring import score_many
+from faultline.operators.search import Candidate, c_grid, candidates
 from faultline.plans import training as Q
+from faultline.sources.models import load_model
 from tests.compare import check_job
 
 CASES = [
@@ -117,3 +119,36 @@ def test_single_class_is_rejected(spark):
     df = spark.createDataFrame([(1.0, 1), (2.0, 1)], "x double, label int")
     with pytest.raises(SingleClassError):
         check_two_classes(df)
+
+
+def test_small_search_and_training_run(spark, root, prepared, scratch):
+    """A search over two candidates matches plain nested loops, and its run can be scored again."""
+    few = [Candidate(1, 0.5, "l2", True), Candidate(1, 0.2, "l2", True)]
+    p, r = Q.run_search(spark, str(root / "sf0.001"), few)
+    pdf, X, y = _collected(p)
+    fold = pdf["fold"].to_numpy()
+    for i, c in enumerate(few):
+        w = np.where(y == 1, 1 - c.w0, c.w0)
+        for k in range(6):
+            train, valid = fold != k, fold == k
+            b = _newton_l2(X[train], y[train], w[train], c_grid(1)[0], np.ones(8))
+            hit = X[valid] @ b > 0
+            tp, wrong = (hit & (y[valid] == 1)).sum(), (hit != (y[valid] == 1)).sum()
+            assert r.fold_f1[i, k] == pytest.approx(2 * tp / (2 * tp + wrong) if tp else 0.0)
+            assert r.fold_c[i, k] == pytest.approx(1e-4)
+    assert r.best == int(np.argmax(r.fold_f1.mean(axis=1)))
+
+    result, _, run_dir = Q.train_and_record(spark, str(root / "sf0.001"), f"{scratch}/run", candidates=few)
+    holdout = spark.read.parquet(f"{run_dir}/holdout")
+    raw = p.rows.where("is_test").select("reading_id", *FEATURES, "label")
+    assert holdout.count() == raw.count() and holdout.exceptAll(raw).count() == 0
+    scored = score_many(holdout, [load_model(spark, f"{run_dir}/model").model], ["reading_id", "label"])
+    counts = scored.groupBy("label", "prediction").count().collect()
+    row = result.first()
+    expected = {(0, 0): row.tn, (0, 1): row.fp, (1, 0): row.fn, (1, 1): row.tp}
+    assert {(c.label, c.prediction): c["count"] for c in counts} == {k: v for k, v in expected.items() if v}
+
+
+def test_scaler_is_saved_with_the_model(spark, root, scratch):
+    found = Q.fit_feature_scaler(spark, str(root / "sf0.001"), scratch).collect()
+    assert sorted(found) == sorted(spark.read.parquet(f"{scratch}/scaler").collect()) and len(found) == 7

@@ -23,6 +23,9 @@ PRESETS = ("preset_1", "preset_2")
 MEDIAN_Q = 0.5
 THRESHOLD_Q = 0.85
 # Group-median tables up to this many rows are broadcast to the readings.
+# Columns of historical readings that the label and the features are made of.
+FEATURE_INPUTS = ("asset_id", "ts", "reading_id", "preset_1", "preset_2", "fail", *SENSORS)
+
 BROADCAST_MEDIANS_LIMIT = 1_000_000
 
 

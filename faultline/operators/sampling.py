@@ -46,7 +46,7 @@ def holdout_split(
     if by:
         sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
         sizes = sizes.select(*by, F.expr(f"(_n * {f.numerator} + {f.denominator - 1}) div {f.denominator}").alias("_cut"))
-        ranked = ranked.join(F.broadcast(sizes), by, "inner")
+        ranked = ranked.join(sizes, by, "inner")
         cut = F.col("_cut")
     else:
         cut = F.lit(ceil_fraction(df.count(), test_fraction))

@@ -97,7 +97,7 @@ def preset_regime_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     med = exact_quantiles(df, "total", keys, 0.5).select(*keys, F.col("quantile").alias("median_total"))
     cond = agg["preset_1"].eqNullSafe(med["preset_1"]) & agg["preset_2"].eqNullSafe(med["preset_2"])
-    out = agg.join(F.broadcast(med), cond, "left").drop(med["preset_1"]).drop(med["preset_2"])
+    out = agg.join(med, cond, "left").drop(med["preset_1"]).drop(med["preset_2"])
     return out.select(
         *keys, "n_readings", "n_fail",
         F.try_divide(F.col("n_fail").cast("double"), F.col("_known")).alias("fail_share"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from faultline.operators import evaluation as E
 from faultline.operators.cleaning import clean_readings
-from faultline.operators.features import baselines_from_table, failure_features, fill_rolling, model_rows
+from faultline.operators.features import FEATURE_INPUTS, baselines_from_table, failure_features, fill_rolling, model_rows
 from faultline.operators.sampling import holdout_split
-from faultline.operators.scoring import default_model_id, models_from_terms, score_many, score_with
+from faultline.operators.scoring import LinearModel, default_model_id, models_from_terms, score_many, score_with
 from faultline.plans.sql import (
     FILLED,
     HASH_ORDER,
@@ -40,7 +40,7 @@ def _terms(spark, base_dir):
 
 
 def _history_features(spark, base_dir) -> DataFrame:
-    rows, _ = failure_features(clean_readings(read_table(spark, base_dir, "sensor_readings")))
+    rows, _ = failure_features(clean_readings(read_table(spark, base_dir, "sensor_readings"), columns=FEATURE_INPUTS))
     return rows.checkpoint(eager=True)
 
 
@@ -101,16 +101,19 @@ def predict_class(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_many(rows, models, ["reading_id"]).select("model_id", "reading_id", "prediction")
 
 
-def _holdout_report(scored: DataFrame) -> DataFrame:
+def _holdout_report(scored: DataFrame, models: list[LinearModel]) -> DataFrame:
     """Per model: the first ceil(0.2 n) rows with label and score, in hash
-    order, and their counts, rates and AUC."""
+    order, and their counts, rates and AUC. A model that can score no row has
+    counts of 0 and no rates."""
     usable = scored.where(F.col("label").isNotNull() & F.col("score").isNotNull())
     # The holdout rows feed several jobs (counts, AUC, sizes): materialise once.
     test = holdout_split(usable, "reading_id", by=["model_id"]).where("is_test").checkpoint(eager=True)
     report = E.classifier_report(test, ["model_id"])
     n_test = test.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_test"))
-    return report.join(n_test, "model_id").select(
-        "model_id", "n_test", "tn", "fp", "fn", "tp", "precision", "recall", "f1", "auc"
+    every = scored.sparkSession.createDataFrame([(m.model_id,) for m in models], "model_id long")
+    counts = ["n_test", "tn", "fp", "fn", "tp"]
+    return every.join(report.join(n_test, "model_id"), "model_id", "left").select(
+        "model_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), "precision", "recall", "f1", "auc"
     )
 
 
@@ -121,14 +124,14 @@ def evaluate_saved_model_holdout(spark: SparkSession, base_dir: str, model_id: i
     model = models_from_terms(terms, [mid])[0]
     rows = fill_rolling(_history_features(spark, base_dir))
     scored = score_many(rows, [model], ["reading_id", "label"])
-    return _holdout_report(scored)
+    return _holdout_report(scored, [model])
 
 
 def compare_saved_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every saved model on the same holdout: counts, rates and AUC."""
     models = models_from_terms(_terms(spark, base_dir))
     rows = fill_rolling(_history_features(spark, base_dir))
-    return _holdout_report(score_many(rows, models, ["reading_id", "label"]))
+    return _holdout_report(score_many(rows, models, ["reading_id", "label"]), models)
 
 
 def live_prediction_summary(spark: SparkSession, base_dir: str) -> DataFrame:

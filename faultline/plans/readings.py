@@ -20,6 +20,7 @@ from faultline.operators.features import (
     failure_features as build_features,
 )
 from faultline.operators.features import (
+    FEATURE_INPUTS,
     fit_baselines,
     model_rows,
     with_sensor_stats,
@@ -368,7 +369,7 @@ def deviation_from_preset_median(spark: SparkSession, base_dir: str) -> DataFram
         "preset_1", "preset_2", F.col("quantile").alias("group_median")
     )
     joined = df.join(
-        F.broadcast(med),
+        med,
         (df["preset_1"] == med["preset_1"]) & (df["preset_2"] == med["preset_2"]),
         "left",
     ).drop(med["preset_1"]).drop(med["preset_2"])
@@ -392,7 +393,7 @@ def fit_feature_baselines(spark: SparkSession, base_dir: str, model_dir: str | N
     """Statistics a model carries: global median, regime medians, sensor thresholds,
     saved as ``statistics/`` in the model's folder."""
     path = f"{model_dir or new_work_dir(spark, 'model')}/statistics"
-    fit_baselines(with_sensor_stats(clean(spark, base_dir))).table().coalesce(1).write.parquet(path)
+    fit_baselines(with_sensor_stats(clean(spark, base_dir, FEATURE_INPUTS))).table().coalesce(1).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -421,7 +422,7 @@ FEATURE_COLUMNS = (
 
 def failure_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The look-ahead label and every feature of each clean historical reading."""
-    rows, _ = build_features(clean(spark, base_dir))
+    rows, _ = build_features(clean(spark, base_dir, FEATURE_INPUTS))
     return rows.select(*FEATURE_COLUMNS)
 
 
@@ -463,7 +464,7 @@ WHERE label IS NOT NULL AND dev_group IS NOT NULL AND peak IS NOT NULL
 
 def model_input_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven model features in order plus the label, rolling gaps filled with -1."""
-    rows, _ = build_features(clean(spark, base_dir))
+    rows, _ = build_features(clean(spark, base_dir, FEATURE_INPUTS))
     return model_rows(rows).select("reading_id", *FEATURES, "label")
 
 

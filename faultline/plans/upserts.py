@@ -112,7 +112,7 @@ def incremental_ingest_restart(spark: SparkSession, base_dir: str, cutoffs: Sequ
         ingest_run(spark, staged, table, cutoff)
     result = table.read().select(*UPSERT_COLUMNS)
     uploads = read_table(spark, base_dir, "workbooks").select("file_id", F.col("uploaded_at").alias("file_uploaded_at"))
-    return result.join(F.broadcast(uploads), "file_id", "left").select(*UPSERT_COLUMNS, "file_uploaded_at")
+    return result.join(uploads, "file_id", "left").select(*UPSERT_COLUMNS, "file_uploaded_at")
 
 
 UPSERT_LATEST_READINGS_SQL = """

@@ -46,7 +46,7 @@ def rescore(readings: DataFrame, changed: DataFrame, saved: SavedModel, batch_id
     ranking an asset's whole history: rows per asset and day form a small
     table, a window over it finds the latest days that hold enough rows, and
     only rows of those days are ranked."""
-    r = readings.join(F.broadcast(changed), "asset_id", "inner")
+    r = readings.join(changed, "asset_id", "inner")
     later = r.where(F.col("ts") >= F.col("_from")).drop(DATE)
     older = r.where(F.col("ts") < F.col("_from"))
     per_day = older.groupBy("asset_id", DATE).agg(F.count(F.lit(1)).alias("_n"))

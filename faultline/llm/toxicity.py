@@ -37,8 +37,8 @@ TRAINING_DOCUMENTS = 20_000
 FOUND_TERMS = 100
 # How surprising a word's share among toxic texts must be (likelihood-ratio statistic).
 FOUND_SURPRISE = 25.0
-# Lengths of the word beginnings that count as terms of their own.
-STEM_LETTERS = (4, 5)
+# Letters of the word beginnings that count as terms of their own.
+STEM_LETTERS = 4
 VOCABULARY = 1 << 16
 LABEL_MODEL_ROUNDS = 5
 THRESHOLD = 0.7
@@ -51,15 +51,11 @@ def held_out(ident: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    """The different words of a text (lower-case runs of letters) and the beginnings of longer
+    """The different words of a text (lower-case runs of letters), and the beginnings of longer
     words, marked with ``~``, which inflected and compound words share."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-
-    def stems(letters: int) -> Column:
-        longer = F.filter(words, lambda w: F.length(w) > letters)
-        return F.transform(longer, lambda w: F.concat(F.left(w, F.lit(letters)), F.lit("~")))
-
-    return F.array_distinct(F.concat(words, *map(stems, STEM_LETTERS)))
+    lower = F.lower(F.coalesce(text, F.lit("")))
+    stems = F.regexp_replace(lower, rf"(\p{{L}}{{{STEM_LETTERS}}})\p{{L}}+", "$1~")
+    return F.array_distinct(F.concat(F.split(lower, r"[^\p{L}]+"), F.split(stems, r"[^\p{L}~]+")))
 
 
 def votes(text: Column, words: Column, lexicon: list[str]) -> Column:

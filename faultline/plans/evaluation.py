@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators import evaluation as E
+from faultline.operators.ranking import running_sums
 from faultline.sources.tables import read_table
 
 RUN = ["run_id"]
@@ -159,6 +160,32 @@ FROM ({RATES_SQL}) AS r JOIN ({ROC_AUC_SQL}) AS a ON r.run_id = a.run_id
 """
 
 
+def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, precision, recall and F1 per run at every distinct score as the threshold;
+    scores at or above it predict class 1."""
+    at = running_sums(E.score_counts(scores(spark, base_dir), RUN), RUN, "score", ["pos", "neg"], descending=True)
+    positives = confusion_counts(spark, base_dir).select("run_id", (F.col("tp") + F.col("fn")).alias("_p"))
+    tp, fp = F.col("pos_cum"), F.col("neg_cum")
+    precision, recall = tp / (tp + fp), F.when(F.col("_p") > 0, tp / F.col("_p"))
+    return at.join(positives, "run_id").select(
+        "run_id", F.col("score").alias("threshold"), tp.alias("tp"), fp.alias("fp"), (F.col("_p") - tp).alias("fn"),
+        precision.alias("precision"), recall.alias("recall"), F.when(tp > 0, 2 * precision * recall / (precision + recall)).alias("f1"),
+    )
+
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {COUNTED_SQL},
+s AS (SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+      FROM counted GROUP BY run_id, score),
+c AS (SELECT run_id, score AS threshold, CAST(sum(pos) OVER w AS BIGINT) AS tp, CAST(sum(neg) OVER w AS BIGINT) AS fp,
+             CAST(sum(pos) OVER (PARTITION BY run_id) AS BIGINT) AS p
+      FROM s WINDOW w AS (PARTITION BY run_id ORDER BY score DESC ROWS UNBOUNDED PRECEDING)),
+r AS (SELECT *, p - tp AS fn, tp / (tp + fp) AS precision, CASE WHEN p > 0 THEN tp / p END AS recall FROM c)
+SELECT run_id, threshold, tp, fp, fn, precision, recall,
+       CASE WHEN tp > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM r
+"""
+
+
 def approx_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC per run from scores put into bins of about equal row count, whatever their
     range. Only tied scores can fill a bin with more than its share, and ties

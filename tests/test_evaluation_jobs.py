@@ -9,6 +9,7 @@ from faultline.plans import evaluation as Q
 from tests.compare import check_job
 
 CASES = [
+    (Q.threshold_sweep, Q.THRESHOLD_SWEEP_SQL, ["run_id", "threshold"]),
     (Q.confusion_counts, Q.CONFUSION_COUNTS_SQL, ["run_id"]),
     (Q.precision_recall_f1, Q.PRECISION_RECALL_F1_SQL, ["run_id"]),
     (Q.decision_point, Q.DECISION_POINT_SQL, ["run_id"]),

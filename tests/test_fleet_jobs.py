@@ -2,10 +2,12 @@
 
 import pytest
 
+from faultline.plans import drift
 from faultline.plans import fleet as Q
 from tests.compare import check_job
 
 CASES = [
+    (drift.feature_drift_by_regime, drift.FEATURE_DRIFT_BY_REGIME_SQL, ["preset_1", "preset_2", "month", "sensor"]),
     (Q.failure_episodes, Q.FAILURE_EPISODES_SQL, ["asset_id", "episode_start"]),
     (Q.failure_share_by_site_type, Q.FAILURE_SHARE_BY_SITE_TYPE_SQL, ["site", "equipment_type"]),
     (Q.preset_regime_summary, Q.PRESET_REGIME_SUMMARY_SQL, ["preset_1", "preset_2"]),

@@ -37,8 +37,8 @@ TRAINING_DOCUMENTS = 20_000
 FOUND_TERMS = 100
 # How surprising a word's share among toxic texts must be (likelihood-ratio statistic).
 FOUND_SURPRISE = 25.0
-# Letters of the word beginnings that count as terms of their own.
-STEM_LETTERS = 4
+# Lengths of the word beginnings that count as terms of their own.
+STEM_LETTERS = (4, 5)
 VOCABULARY = 1 << 16
 LABEL_MODEL_ROUNDS = 5
 THRESHOLD = 0.7
@@ -53,9 +53,11 @@ def held_out(ident: Column) -> Column:
 def terms(text: Column) -> Column:
     """The different words of a text (lower-case runs of letters), and the beginnings of longer
     words, marked with ``~``, which inflected and compound words share."""
-    lower = F.lower(F.coalesce(text, F.lit("")))
-    stems = F.regexp_replace(lower, rf"(\p{{L}}{{{STEM_LETTERS}}})\p{{L}}+", "$1~")
-    return F.array_distinct(F.concat(F.split(lower, r"[^\p{L}]+"), F.split(stems, r"[^\p{L}~]+")))
+    marked = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("~"), F.lit(" "))
+    # From the longest on, as every pattern also meets the beginnings put in before it.
+    for letters in sorted(STEM_LETTERS, reverse=True):
+        marked = F.regexp_replace(marked, rf"(\p{{L}}{{{letters}}})(\p{{L}}+)", "$1~ $1$2")
+    return F.array_distinct(F.split(marked, r"[^\p{L}~]+"))
 
 
 def votes(text: Column, words: Column, lexicon: list[str]) -> Column:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from faultline.llm import toxicity
 from tests.llm.rows import no_documents, odd_documents, written
 
@@ -23,6 +25,14 @@ def insulting_documents(spark, n=900):
     return spark.createDataFrame(rows, no_documents(spark).schema), spark.createDataFrame(labels, LABELS)
 
 
+def test_terms_are_words_and_both_beginnings(spark):
+    text = "Vier fünfe, sechse siebene~ FÜNFE a~b"
+    found = spark.createDataFrame([(text,)], "text string").select(toxicity.terms(F.col("text"))).first()[0]
+    words = {"vier", "fünfe", "sechse", "siebene", "a", "b"}
+    assert len(found) == len(set(found))
+    assert set(found) - {""} == words | {w[:n] + "~" for w in words for n in (4, 5) if len(w) > n}
+
+
 def test_held_out_accuracy(spark):
     docs, labels = insulting_documents(spark)
     truth = {r.doc_id: r.toxic for r in labels.collect()}

@@ -31,6 +31,7 @@ ANCHOR_BYTES = 40
 HASH_BATCH_BYTES = 4_000_000
 SORT_BATCH_SYMBOLS = 200_000
 
+# Enough for places in two batches of HASH_BATCH_BYTES.
 _PLACE_BITS = np.uint64(25)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -176,14 +177,20 @@ def _batches(sizes: list[int], most: int) -> Iterator[slice]:
 _STRETCH = "anchor long, around long, doc long, tag long, start int, strings int, at int"
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_texts(batches: Iterator[pa.RecordBatch], at_once: int = HASH_BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Stretches of all texts. Texts longer than ``at_once`` are hashed in slices, which overlap
+    so that every 100-byte string lies whole in the one slice that it starts in."""
+    overlap = REPEAT_BYTES - 1
     for batch in batches:
         doc, tag, texts = (batch.column(i).to_pylist() for i in range(3))
         doc, tag = np.array(doc, np.int64), np.array(tag, np.int64)
-        for part in _batches([len(t) for t in texts], HASH_BATCH_BYTES):
-            found = stretches(texts[part])
+        slices = [(i, begin) for i, t in enumerate(texts) for begin in range(0, max(len(t) - overlap, 1), at_once)]
+        row, offset = np.array(slices, np.int64).reshape(-1, 2).T
+        for part in _batches([min(len(texts[i]) - begin, at_once + overlap) for i, begin in slices], at_once):
+            found = stretches([texts[i][begin : begin + at_once + overlap] for i, begin in slices[part]])
             which = part.start + found["text"].to_numpy()
-            columns = [found["anchor"], found["around"], doc[which], tag[which], *(found[c].astype("int32") for c in ("start", "strings", "at"))]
+            found["start"] += offset[which]
+            columns = [found["anchor"], found["around"], doc[row[which]], tag[row[which]], *(found[c].astype("int32") for c in ("start", "strings", "at"))]
             yield pa.RecordBatch.from_arrays([pa.array(np.asarray(c)) for c in columns], names=[f.split()[0] for f in _STRETCH.split(", ")])
 
 
@@ -295,13 +302,13 @@ def _sort_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield sorted_out()
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
+def repeated_spans(texts: DataFrame, at_once: int = HASH_BATCH_BYTES) -> DataFrame:
     """Byte spans (``start``, ``stop``; they may overlap) that repeat earlier text, by ``doc`` and ``tag``.
 
     ``texts`` has ``doc`` (its order decides what is earlier), ``tag`` (tells texts of equal ``doc`` apart) and
     ``text`` in bytes. A byte is covered if a 100-byte string over it also starts in a smaller ``doc``,
-    or further left in the same one."""
-    cut = texts.select("doc", "tag", "text").mapInArrow(_cut_texts, _STRETCH)
+    or further left in the same one. Texts are hashed in slices of ``at_once`` bytes."""
+    cut = texts.select("doc", "tag", "text").mapInArrow(lambda batches: _cut_texts(batches, at_once), _STRETCH)
     anchor = Window.partitionBy("anchor")
     same = anchor.orderBy("around", "doc", "start")
     to_anchor = texts.sparkSession.conf.get("spark.sql.shuffle.partitions")

@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from faultline.llm import suffixes
 from tests.llm.rows import invented_text, no_documents, odd_documents, written
 
@@ -61,6 +64,32 @@ def test_shared_passages_match_brute_force(spark, scratch):
     compare(spark, scratch, spark.createDataFrame(rows, no_documents(spark).schema))
 
 
+def test_long_texts_keep_their_anchors(monkeypatch):
+    text = invented_text(5, 3000).encode()
+    batch = pa.RecordBatch.from_pydict({"doc": [7, 8], "tag": [1, 2], "text": [b"short", text]})
+
+    def anchors(*at_once):
+        found = pa.Table.from_batches(suffixes._cut_texts(iter([batch]), *at_once)).to_pylist()
+        return sorted((r["doc"], r["tag"], r["start"] + i, r["start"] + r["at"], r["anchor"]) for r in found for i in range(r["strings"]))
+
+    expected = anchors()
+    assert [a[2] for a in expected] == list(range(len(text) - 99))
+    monkeypatch.setattr(suffixes, "_PLACE_BITS", np.uint64(12))  # too few for the whole text
+    assert len(text) > 1 << 12 and anchors(1000) == expected
+
+
+def test_slices_of_texts_find_the_same_repeats(spark):
+    shared = invented_text(1, 90)
+    texts = [invented_text(10 + i, 7 * i) + shared[11 * i :] + invented_text(30 + i, 20) + shared[: 40 * i] for i in range(8)]
+    rows = spark.createDataFrame([(i, 0, t.encode()) for i, t in enumerate(texts)], "doc long, tag long, text binary")
+
+    def covered(*at_once):
+        return {(r.doc, b) for r in suffixes.repeated_spans(rows, *at_once).collect() for b in range(r.start, r.stop)}
+
+    whole = covered()
+    assert len(whole) > 1000 and covered(130) == whole
+
+
 def test_no_documents(spark, scratch):
     written(no_documents(spark), scratch, "documents")
     assert suffixes.documents_without_repeats(spark, scratch).count() == 0

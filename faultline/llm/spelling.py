@@ -130,9 +130,10 @@ def spelling_variants(occurrences: DataFrame) -> DataFrame:
     frequent neighbour (see ``near_words``), the smallest of equally frequent ones, if that is ``MORE_FREQUENT`` times
     as frequent, else NULL; ``root``, the end of the chain of forms; the counts ``n`` and ``form_n``; and how many
     neighbours it has, ``n_near``. NULL words are left out, and an empty table gives an empty one."""
-    raw = occurrences.where(F.col("word").isNotNull()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    counts = raw.groupBy(lower_ascii(F.col("word")).alias("word")).agg(F.sum("n").alias("n"))
-    words = saved(counts.where((F.length("word") >= LEAST_LETTERS) & (F.col("n") >= LEAST_COUNT)), "words")
+    raw = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    # The length is an aggregate, so that Spark does not test it on every occurrence.
+    counts = raw.groupBy(lower_ascii(F.col("word")).alias("word")).agg(F.sum("n").alias("n"), F.max(F.length("word")).alias("letters"))
+    words = saved(counts.where((F.col("letters") >= LEAST_LETTERS) & (F.col("n") >= LEAST_COUNT)).drop("letters"), "words")
     best = F.min(F.struct((-F.col("near_n")).alias("rarity"), F.col("near").alias("form")))
     around = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     joined = words.join(around, "word", "left")

@@ -22,12 +22,15 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.llm.common import unused_name
 from faultline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# A worker forgets its words when it remembers this many, and never keeps longer ones than this.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_BYTES = 100
+# A worker forgets its words when they take so many bytes, and never keeps longer ones than this.
+REMEMBERED_BYTES = 32_000_000
+LONGEST_REMEMBERED = 100
+# What Python needs for a word and its tokens beside their own bytes.
+_ENTRY_BYTES = 170
 # Bytes of text whose new words are merged together.
 BATCH_BYTES = 2_000_000
 
@@ -142,6 +145,7 @@ class Vocabulary:
         names = {i: t for t, i in {**ids, **self.special}.items()}
         self.names = pa.array([names.get(i, "") for i in range(max(names) + 1)])
         self.words: dict[bytes, bytes] = {}
+        self.word_bytes = 0
 
     def pieces(self, word: bytes) -> list[bytes | int]:
         """What a word splits into: pieces in UTF-8, and ids of special tokens."""
@@ -184,8 +188,9 @@ class Vocabulary:
         """Packed token ids of different words; new ones are merged together and remembered."""
         known = self.words
         new = [w for w in words if w not in known]
-        if len(known) + len(new) > REMEMBERED_WORDS:
+        if self.word_bytes > REMEMBERED_BYTES:
             self.words = known = {w: known[w] for w in words if w in known}
+            self.word_bytes = sum(len(w) + len(t) + _ENTRY_BYTES for w, t in known.items())
         cut = [self.pieces(w) for w in new]
         packed = self.merged(list({p for pieces in cut for p in pieces if isinstance(p, bytes)})) if new else {}
         for word, pieces in zip(new, cut):
@@ -195,8 +200,10 @@ class Vocabulary:
                 known[word] = b"".join([packed[p] if isinstance(p, bytes) else p.to_bytes(4, "little") for p in pieces])
         found = [known[w] for w in words]
         for word in new:
-            if len(word) > REMEMBERED_BYTES:
+            if len(word) > LONGEST_REMEMBERED:
                 del known[word]
+            else:
+                self.word_bytes += len(word) + len(known[word]) + _ENTRY_BYTES
         return found
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -282,6 +289,7 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tokenize_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Each document's columns with its token ids in place of the text."""
+    """Each document's columns with ``token_ids`` in place of the text. If there is such a column already,
+    the new one gets underscores behind its name."""
     file = shipped(spark, _tokenizer_path())
-    return docs.withColumn("text", encode(F.col("text"), file)).withColumnRenamed("text", "token_ids")
+    return docs.withColumn("text", encode(F.col("text"), file)).withColumnRenamed("text", unused_name(docs.columns, "token_ids"))

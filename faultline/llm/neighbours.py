@@ -158,12 +158,14 @@ def nearest(vectors: DataFrame, queries: Column) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns query_id, rank (from 1), vec_id and score, ties to the
     smaller vec_id. Rows without an id, and vectors that are NULL, empty, zero or hold a NULL or
-    non-finite component, take no part; nor do those of another length than most."""
+    non-finite component, take no part; nor do those of another length than most. Of rows with equal vec_id,
+    that with the smallest vector counts."""
     e = F.col("embedding")
     finite = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(e, lambda x: x != 0)
     usable = vectors.select(F.col("vec_id").alias("id"), e.cast("array<double>").alias("vector"), queries.alias("asked")).where(
         F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False))
     )
+    usable = saved(usable.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asked").alias("asked")), "usable-vectors")
     lengths = usable.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "length").first()
     length, n = lengths or (0, 0)
     usable = usable.where(F.size("vector") == length)
@@ -173,7 +175,7 @@ def nearest(vectors: DataFrame, queries: Column) -> DataFrame:
     if parts > 1:
         share = min(1.0, 1.2 * SAMPLE_VECTORS / n)
         drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)
-        sample = np.unique(_matrix(r.vector for r in usable.where(drawn).select("vector").limit(SAMPLE_VECTORS).collect()), axis=0)
+        sample = np.unique(_matrix(r.vector for r in usable.where(drawn).orderBy(F.xxhash64("id"), "id").select("vector").limit(SAMPLE_VECTORS).collect()), axis=0)
         parts = min(parts, len(sample) // 20)
         if parts > 1:
             graph = neighbour_graph(sample)

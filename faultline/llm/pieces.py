@@ -32,22 +32,21 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 LATIN = "A-Za-zÀ-ɏ"
 # A worker forgets its parts of texts when they take so many bytes, and never keeps longer ones than this.
-REMEMBERED_BYTES = 64_000_000
+REMEMBERED_BYTES = 32_000_000
 LONGEST_REMEMBERED = 100
 # Pairs of neighbouring tokens whose test a worker remembers.
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_PAIRS = 200_000
 # What Python needs for an entry beside its letters.
 _ENTRY_BYTES = 200
 
 
-class PieceModel:
-    """The merge rules of a model file.
+class PieceFile:
+    """The tokens of a model file, which is all that decoding needs.
 
-    Supported are BPE models with byte fallback that leave texts as they are but for a space in front, and
-    whose tokens are all built from tokens of better score. Others are refused."""
+    Supported are BPE models with byte fallback that leave texts as they are but for a space in front.
+    Others are refused."""
 
     def __init__(self, path: str):
-        import ahocorasick
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         with open(path, "rb") as file:
@@ -72,9 +71,32 @@ class PieceModel:
         for b, i in enumerate(self.byte_ids):
             written[i] = bytes([b])
         self.written = pa.array(written, pa.binary())
+        self.scores = {i: p.score for i, p in enumerate(spec.pieces) if p.type == kinds.NORMAL}
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of token ids. Lists that no text encodes to are left to the library."""
+        written = pa.ListArray.from_arrays(ids.offsets, self.written.take(ids.values))
+        joined = pc.binary_join(written, b"").to_pylist()
+        begins = pc.list_element(ids, 0) if pc.min(pc.list_value_length(ids)).as_py() else pa.nulls(len(ids), pa.int32())
+        texts = []
+        for row, (text, first) in enumerate(zip(joined, begins.to_pylist())):
+            try:  # the first space is the one that encoding puts in front
+                plain = text[1:].decode() if first is not None and self.names[first].startswith(SPACE) else None
+            except UnicodeDecodeError:
+                plain = None
+            texts.append(self.library.decode(ids[row].as_py()) if plain is None else plain)
+        return pa.array(texts, pa.string())
 
-        ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kinds.NORMAL}
-        by_score = sorted((i for p, i in ids.items() if len(p) > 1), key=lambda i: -spec.pieces[i].score)
+
+class PieceModel(PieceFile):
+    """The merge rules of a model file, whose tokens must all be built from tokens of better score."""
+
+    def __init__(self, path: str):
+        import ahocorasick
+
+        super().__init__(path)
+        ids = {self.names[i]: i for i in self.scores}
+        by_score = sorted((i for p, i in ids.items() if len(p) > 1), key=lambda i: -self.scores[i])
         # Single characters are there before any merge.
         self.rank = {i: -1 for i in ids.values()} | {i: r for r, i in enumerate(by_score)}
         self.joined = {
@@ -177,7 +199,7 @@ class _Remembered(dict):
 
 
 class Encoder:
-    """Encodes and decodes Arrow arrays of texts with one model."""
+    """Encodes Arrow arrays of texts with one model."""
 
     def __init__(self, path: str):
         self.model = PieceModel(path)
@@ -196,26 +218,17 @@ class Encoder:
         bounds = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of token ids. Lists that no text encodes to are left to the library."""
-        written = pa.ListArray.from_arrays(ids.offsets, self.model.written.take(ids.values))
-        joined = pc.binary_join(written, b"").to_pylist()
-        begins = pc.list_element(ids, 0) if pc.min(pc.list_value_length(ids)).as_py() else pa.nulls(len(ids), pa.int32())
-        texts = []
-        for row, (text, first) in enumerate(zip(joined, begins.to_pylist())):
-            try:  # the first space is the one that encoding puts in front
-                plain = text[1:].decode() if first is not None and self.model.names[first].startswith(SPACE) else None
-            except UnicodeDecodeError:
-                plain = None
-            texts.append(self.model.library.decode(ids[row].as_py()) if plain is None else plain)
-        return pa.array(texts, pa.string())
-
 
 @lru_cache(maxsize=2)
 def _encoder(file: str) -> Encoder:
     return Encoder(SparkFiles.get(file))
 
 
+@lru_cache(maxsize=2)
+def _piece_file(file: str) -> PieceFile:
+    return PieceFile(SparkFiles.get(file))
+
+
 def encode(text: Column, file: str) -> Column:
     """Token ids of each whole text and the end id; NULL and empty texts have the end id only."""
 
@@ -233,7 +246,7 @@ def decode(ids: Column, file: str) -> Column:
     @F.arrow_udf("string")
     def texts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            yield _encoder(file).decode(lists)
+            yield _piece_file(file).decode(lists)
 
     return texts_of(ids)
 

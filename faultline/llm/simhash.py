@@ -147,6 +147,5 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     fp = unused_name(docs.columns, "fp")
     marked = saved(docs.withColumn(fp, fingerprint(F.col("text"))), "simhash-documents")
     groups = near_duplicates(marked.select(F.col("doc_id").alias("ident"), F.col(fp).alias("fp")))
-    kept = groups.select(F.col("fp").alias("_fp"), F.col("component").alias("_component"))
-    first = marked.join(kept, (F.col(fp) == F.col("_fp")) & F.col("doc_id").eqNullSafe(F.col("_component")), "left_semi")
+    first = marked.join(groups, (marked[fp] == groups["fp"]) & marked["doc_id"].eqNullSafe(groups["component"]), "left_semi")
     return first.dropDuplicates(["doc_id", fp]).select(*docs.columns)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -28,7 +29,7 @@ from faultline.sources.tables import read_table
 REPEAT_BYTES = 100
 ANCHOR_BYTES = 40
 # Texts hashed together, and symbols sorted together, in one go.
-HASH_BATCH_BYTES = 4_000_000
+HASH_BATCH_BYTES = 500_000
 SORT_BATCH_SYMBOLS = 200_000
 
 # Enough for places in two batches of HASH_BATCH_BYTES.
@@ -108,6 +109,13 @@ def suffix_order(symbols: list[int]) -> list[int]:
     return order
 
 
+@lru_cache(maxsize=1)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of the polynomial's base, and their inverses."""
+    n = 1 << bits
+    return np.cumprod(np.full(n, _BASE, np.uint64)), np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
+
+
 class _Hashes:
     """Hashes of all stretches of a text, from running sums of a polynomial."""
 
@@ -115,8 +123,7 @@ class _Hashes:
 
     def __init__(self, data: np.ndarray):
         n = len(data) + 1
-        powers = np.cumprod(np.full(n, _BASE, np.uint64))
-        self.inverse = np.cumprod(np.full(n, pow(_BASE, -1, 1 << 64), np.uint64))
+        powers, self.inverse = (x[:n] for x in _powers(max(n.bit_length(), HASH_BATCH_BYTES.bit_length())))
         self.sums = np.zeros(n, np.uint64)
         np.cumsum(self.letters[data] * powers[:-1], out=self.sums[1:])
 
@@ -364,7 +371,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     joined = texts.join(spans, (texts[doc] == spans["doc"]) & (texts[tag] == spans["tag"]), "left")
-    return joined.select(*(texts[c] for c in docs.columns), cut_out(texts[text], "spans").alias(name))
+    return joined.select(*(texts[c] for c in docs.columns), cut_out(texts[text], spans["spans"]).alias(name))
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_small_tables_are_searched_whole(spark, scratch):
     rows = [(i, rng.normal(size=4).astype(np.float32).tolist()) for i in range(90)]
     rows += [(100 + i, rows[5][1]) for i in range(40)]  # equal vectors, and so equal scores
     rows += [(200, None), (220, []), (240, [0.0] * 4), (260, [1.0, None, 0.0, 1.0]), (280, [float("nan")] * 4), (300, [float("inf"), 1.0, 1.0, 1.0]), (None, [1.0] * 4)]
-    found, expected = stored(spark, scratch, rows), brute_force(rows)
+    found, expected = stored(spark, scratch, rows + rows[:30]), brute_force(rows)  # repeated rows count once
     assert found.keys() == expected.keys()
     for query, near in expected.items():
         assert [j for j, _ in found[query]] == [j for j, _ in near]
@@ -53,5 +53,19 @@ def test_recall_over_learned_parts(spark, scratch):
     assert len(found) == 300 and hits >= 0.9 * 6000
 
 
+def test_recall_on_a_sorted_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE_VECTORS", 1500)
+    rng = np.random.default_rng(3)
+    topic = np.sort(rng.integers(0, 12, 6000))
+    matrix = rng.normal(size=(12, 16))[topic] + 0.6 * rng.normal(size=(6000, 16))
+    found = stored(spark, scratch, [(i, v.tolist()) for i, v in enumerate(matrix)])
+    recall = np.zeros(6000)
+    for query, near in found.items():
+        scores = matrix @ matrix[query]
+        scores[query] = -np.inf
+        recall[query] = sum(s >= np.sort(scores)[-20] - 1e-4 for _, s in near) / 20
+    assert all(recall[a : a + 1000 : 20].mean() >= 0.9 for a in range(0, 6000, 1000))
+
+
 def test_no_embeddings(spark, scratch):
     assert stored(spark, scratch, []) == {}

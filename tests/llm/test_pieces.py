@@ -39,13 +39,13 @@ def test_mixed_characters(library, encoder):
     texts = ["".join(rng.choice(some) for _ in range(rng.randint(0, 30))) for _ in range(5000)]
     found = encoder.encode(pa.array(texts))
     assert found.to_pylist() == library.encode(texts, add_eos=True)
-    assert encoder.decode(found).to_pylist() == library.decode(found.to_pylist())
+    assert encoder.model.decode(found).to_pylist() == library.decode(found.to_pylist())
 
 
 def test_decodes_ids_that_no_text_has(library, encoder):
     rng = random.Random(4)
     lists = [[rng.randrange(0, 400) for _ in range(rng.randint(0, 12))] for _ in range(2000)]
-    assert encoder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
+    assert encoder.model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == [library.decode(ids) for ids in lists]
 
 
 def test_long_unbroken_text(library, encoder):

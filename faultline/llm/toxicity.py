@@ -34,9 +34,12 @@ LEXICON = (
 
 # Documents that the classifier learns from, and labelled ones that set its scale.
 TRAINING_DOCUMENTS = 20_000
-FOUND_TERMS = 100
-# How surprising a word's share among toxic texts must be (likelihood-ratio statistic).
+# Labelled documents in which further toxic words are looked for.
+LABELLED_DOCUMENTS = 6_000
+# How surprising a word's share among their toxic texts must be (likelihood-ratio statistic), and the
+# least share of its own texts that are toxic.
 FOUND_SURPRISE = 25.0
+FOUND_SHARE = 0.5
 # Lengths of the word beginnings that count as terms of their own.
 STEM_LETTERS = (4, 5)
 VOCABULARY = 1 << 16
@@ -127,7 +130,9 @@ def fit_label_model(spoken: DataFrame, balance: float) -> LabelModel:
 
 
 def found_terms(labelled: DataFrame) -> list[str]:
-    """Words and stems that toxic documents use conspicuously often. ``labelled`` has ``words`` and ``toxic``."""
+    """Words and stems that toxic documents use conspicuously often, most surprising first.
+
+    ``labelled`` has ``words`` and ``toxic``, and few enough rows for the statistic to mean the same in every corpus."""
     n, k = labelled.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
     if not 0 < k < n:
         return []
@@ -140,8 +145,8 @@ def found_terms(labelled: DataFrame) -> list[str]:
     counted = labelled.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("k")
     )
-    top = counted.where((toxic > total * share) & (F.length("word") > 2) & (surprise > FOUND_SURPRISE)).orderBy(surprise.desc(), "word")
-    return [r.word for r in top.limit(FOUND_TERMS).collect()]
+    telling = (toxic > total * max(share, FOUND_SHARE)) & (surprise > FOUND_SURPRISE)
+    return [r.word for r in counted.where((F.length("word") > 2) & telling).orderBy(surprise.desc(), "word").collect()]
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -153,7 +158,9 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     words = terms(F.col("text"))
     known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     known = small_or_shuffled(saved(known, "toxicity-labels"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", words.alias("words"))
+    part = min(1.0, LABELLED_DOCUMENTS / max(known.count(), 1))
+    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("toxic", words.alias("words"))
     lexicon = list(dict.fromkeys([*LEXICON, *found_terms(labelled)]))
 
     texts = docs.select("doc_id", "text", words.alias("terms"))

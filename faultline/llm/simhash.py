@@ -144,8 +144,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     """``docs`` without near duplicates: of each group the document with the smallest doc_id stays, once.
 
     Of a group without any doc_id, one document stays for each fingerprint."""
-    fp = unused_name(docs.columns, "fp")
-    marked = saved(docs.withColumn(fp, fingerprint(F.col("text"))), "simhash-documents")
-    groups = near_duplicates(marked.select(F.col("doc_id").alias("ident"), F.col(fp).alias("fp")))
-    first = marked.join(groups, (marked[fp] == groups["fp"]) & marked["doc_id"].eqNullSafe(groups["component"]), "left_semi")
-    return first.dropDuplicates(["doc_id", fp]).select(*docs.columns)
+    prints = saved(
+        docs.select(F.col("doc_id").alias("ident"), F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text")).alias("fp")), "simhash"
+    )
+    first = prints.join(near_duplicates(prints), "fp").where(F.col("ident").eqNullSafe(F.col("component")))
+    kept = first.groupBy("ident", "fp").agg(F.min("text_hash").alias("text_hash"))
+    text_hash = unused_name(docs.columns, "text_hash")
+    marked = docs.withColumn(text_hash, F.xxhash64("text"))
+    same = (marked[text_hash] == kept["text_hash"]) & marked["doc_id"].eqNullSafe(kept["ident"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", text_hash]).select(*docs.columns)

@@ -27,12 +27,12 @@ from faultline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # A worker forgets its words when they take so many bytes, and never keeps longer ones than this.
-REMEMBERED_BYTES = 32_000_000
+REMEMBERED_BYTES = 12_000_000
 LONGEST_REMEMBERED = 100
 # What Python needs for a word and its tokens beside their own bytes.
 _ENTRY_BYTES = 170
 # Bytes of text whose new words are merged together.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 
 # Most words: ASCII letters, perhaps with punctuation behind them.
 _PLAIN = re.compile(rb"([A-Za-z]+)([!-&(-/:-;=-@[-`{-~]*)")

@@ -36,10 +36,10 @@ LEXICON = (
 TRAINING_DOCUMENTS = 20_000
 # Labelled documents in which further toxic words are looked for.
 LABELLED_DOCUMENTS = 6_000
-# How surprising a word's share among their toxic texts must be (likelihood-ratio statistic), and the
-# least share of its own texts that are toxic.
+# How surprising a word's share among their toxic texts must be (likelihood-ratio statistic), and how many
+# such words vote: more of them repeat each other, which the label model takes for agreement.
 FOUND_SURPRISE = 25.0
-FOUND_SHARE = 0.5
+FOUND_TERMS = 100
 # Lengths of the word beginnings that count as terms of their own.
 STEM_LETTERS = (4, 5)
 VOCABULARY = 1 << 16
@@ -145,8 +145,8 @@ def found_terms(labelled: DataFrame) -> list[str]:
     counted = labelled.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("k")
     )
-    telling = (toxic > total * max(share, FOUND_SHARE)) & (surprise > FOUND_SURPRISE)
-    return [r.word for r in counted.where((F.length("word") > 2) & telling).orderBy(surprise.desc(), "word").collect()]
+    top = counted.where((toxic > total * share) & (F.length("word") > 2) & (surprise > FOUND_SURPRISE)).orderBy(surprise.desc(), "word")
+    return [r.word for r in top.limit(FOUND_TERMS).collect()]
 
 
 def score(docs: DataFrame, labels: DataFrame) -> DataFrame:

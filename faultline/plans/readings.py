@@ -21,6 +21,7 @@ from faultline.operators.features import (
 )
 from faultline.operators.features import (
     FEATURE_INPUTS,
+    PRESETS,
     fit_baselines,
     model_rows,
     with_sensor_stats,
@@ -44,6 +45,11 @@ def clean(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
     return clean_readings(readings(spark, base_dir), columns=columns)
 
 
+def _with_totals(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Clean readings with their row-wise sensor statistics; of the other columns only ``columns`` are read."""
+    return with_sensor_stats(clean(spark, base_dir, (*SENSORS, *columns)))
+
+
 def _distinct_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw readings with NaN as NULL; rows sharing a reading_id are copies."""
     return normalise_sensors(readings(spark, base_dir))
@@ -123,7 +129,7 @@ GROUP BY reading_id
 
 def reading_sensor_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total, peak, spread and present count of every clean reading."""
-    return with_sensor_stats(clean(spark, base_dir)).select(
+    return _with_totals(spark, base_dir).select(
         "asset_id", "ts", "reading_id", "total", "peak", "spread", "n_present"
     )
 
@@ -169,7 +175,7 @@ NEXT_FAIL_SQL = f"SELECT asset_id, ts, reading_id, next_fail FROM ({FAILURE_LABE
 
 def first_difference_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change of the sensor total from the asset's previous reading."""
-    df = with_sensor_stats(clean(spark, base_dir))
+    df = _with_totals(spark, base_dir)
     nb = with_neighbours(df, SERIES, "ts", lags={"total": 1})
     return nb.select(
         "asset_id", "ts", "reading_id", "total",
@@ -186,7 +192,7 @@ FROM clean_total
 
 
 def _rolling(spark: SparkSession, base_dir: str) -> DataFrame:
-    return with_series_features(with_sensor_stats(clean(spark, base_dir)), SERIES, "ts", with_label=False)
+    return with_series_features(_with_totals(spark, base_dir), SERIES, "ts", with_label=False)
 
 
 def rolling_delta_sum4(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +242,7 @@ def _single_median(spark: SparkSession, totals: DataFrame) -> DataFrame:
 
 def global_total_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median of the sensor total over all clean readings."""
-    return _single_median(spark, with_sensor_stats(clean(spark, base_dir)))
+    return _single_median(spark, _with_totals(spark, base_dir))
 
 
 GLOBAL_TOTAL_MEDIAN_SQL = f"""
@@ -245,16 +251,14 @@ SELECT count(*) AS n, median(total) AS median_total FROM clean_total
 """
 
 
-def _preset_medians(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = with_sensor_stats(clean(spark, base_dir)).where(
-        F.col("preset_1").isNotNull() & F.col("preset_2").isNotNull()
-    )
-    return exact_quantiles(df, "total", ["preset_1", "preset_2"], 0.5)
+def _preset_medians(totals: DataFrame) -> DataFrame:
+    known = totals.where(F.col("preset_1").isNotNull() & F.col("preset_2").isNotNull())
+    return exact_quantiles(known, "total", ["preset_1", "preset_2"], 0.5)
 
 
 def preset_total_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median of the sensor total per operating regime (both presets set)."""
-    return _preset_medians(spark, base_dir).select(
+    return _preset_medians(_with_totals(spark, base_dir, *PRESETS)).select(
         "preset_1", "preset_2", "n", F.col("quantile").alias("median_total")
     )
 
@@ -297,7 +301,7 @@ SELECT sensor, count(v) AS n_values, quantile_cont(v, 0.85) AS threshold FROM u
 
 
 def _flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = clean(spark, base_dir)
+    c = clean(spark, base_dir, SENSORS).checkpoint()  # read for the thresholds, then for the flags
     q = {r["sensor"]: r["quantile"] for r in exact_quantiles(_sensor_long(c), "value", ["sensor"], 0.85).collect()}
     flags = {
         f"high_{s}": (F.coalesce(F.col(s) >= F.lit(q[s]), F.lit(False)) if s in q else F.lit(False))
@@ -346,7 +350,7 @@ SELECT asset_id, ts, {", ".join(f"high_{s}" for s in SENSORS)} FROM ({SENSOR_QUA
 
 def deviation_from_global_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed distance of each clean reading's total from the median total."""
-    df = with_sensor_stats(clean(spark, base_dir))
+    df = _with_totals(spark, base_dir).select("asset_id", "ts", "reading_id", "total").checkpoint()
     q = exact_quantiles(df, "total", [], 0.5).collect()
     gm = F.lit(q[0]["quantile"] if q else None).cast("double")
     return df.select(
@@ -364,8 +368,8 @@ FROM clean_total CROSS JOIN g
 
 def deviation_from_preset_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Signed distance of each clean reading's total from its regime's median."""
-    df = with_sensor_stats(clean(spark, base_dir))
-    med = _preset_medians(spark, base_dir).select(
+    df = _with_totals(spark, base_dir, *PRESETS).select("asset_id", "ts", "reading_id", *PRESETS, "total").checkpoint()
+    med = _preset_medians(df).select(
         "preset_1", "preset_2", F.col("quantile").alias("group_median")
     )
     joined = df.join(
@@ -472,7 +476,7 @@ def model_input_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_global_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median total in one combinable pass, with an exact count."""
-    df = with_sensor_stats(clean(spark, base_dir))
+    df = _with_totals(spark, base_dir)
     return df.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("total", F.lit(0.5), APPROX_ACCURACY).alias("median_total"),
@@ -481,7 +485,7 @@ def approx_global_median(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_preset_medians(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median total per regime (both presets set), exact counts."""
-    df = with_sensor_stats(clean(spark, base_dir)).where(
+    df = _with_totals(spark, base_dir, *PRESETS).where(
         F.col("preset_1").isNotNull() & F.col("preset_2").isNotNull()
     )
     return approx_quantiles(df, "total", ["preset_1", "preset_2"], 0.5, APPROX_ACCURACY).withColumnRenamed(

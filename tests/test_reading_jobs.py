@@ -46,3 +46,10 @@ def test_job_matches_reference_sql(spark, root, scale, job, sql, key):
 )
 def test_features_mid_scale(spark, root, job, sql, key):
     check_job(spark, job, sql, root / "sf0.01", key)
+
+
+@pytest.mark.parametrize("job", [Q.reading_sensor_stats, Q.first_difference_total, Q.rolling_mean4, Q.approx_global_median])
+def test_jobs_read_only_the_columns_they_use(spark, root, job):
+    plan = job(spark, str(root / "sf0.001"))._jdf.queryExecution().toString()
+    scans = plan[plan.index("== Physical Plan"):]
+    assert "ReadSchema" in scans and "operator_note" not in scans

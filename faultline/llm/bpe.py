@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.common import unused_name
+from faultline.llm.common import give_back_memory, unused_name
 from faultline.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -255,6 +255,7 @@ def encode(text: Column, file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
+        give_back_memory()
         vocabulary = _vocabulary(file)
         parts = [vocabulary.encode(part) for part in _parts(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,17 @@ def unused_name(taken: Iterable[str], name: str) -> str:
     return name
 
 
+def give_back_memory() -> None:
+    """Return memory that this process has freed to the system.
+
+    Arrow and the C library keep it for later otherwise. Python workers outlive their tasks, so what
+    they keep adds to what the next stage needs on the same executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_words(text: Column) -> Column:
     """The words of a text in order; NULL and blank texts have none."""
     trimmed = F.btrim(text, F.lit(SPACES))

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.common import saved, unused_name
+from faultline.llm.common import give_back_memory, saved, unused_name
 from faultline.llm.components import components
 from faultline.sources.tables import read_table
 
@@ -59,6 +59,8 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.fromiter((text_fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts)).view(np.int64))
+            del texts
+            give_back_memory()
 
     return of_texts(text.cast("binary"))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.common import saved, unused_name
+from faultline.llm.common import give_back_memory, saved, unused_name
 from faultline.sources.tables import read_table
 
 REPEAT_BYTES = 100
@@ -187,18 +187,24 @@ _STRETCH = "anchor long, around long, doc long, tag long, start int, strings int
 def _cut_texts(batches: Iterator[pa.RecordBatch], at_once: int = HASH_BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Stretches of all texts. Texts longer than ``at_once`` are hashed in slices, which overlap
     so that every 100-byte string lies whole in the one slice that it starts in."""
-    overlap = REPEAT_BYTES - 1
     for batch in batches:
-        doc, tag, texts = (batch.column(i).to_pylist() for i in range(3))
-        doc, tag = np.array(doc, np.int64), np.array(tag, np.int64)
-        slices = [(i, begin) for i, t in enumerate(texts) for begin in range(0, max(len(t) - overlap, 1), at_once)]
-        row, offset = np.array(slices, np.int64).reshape(-1, 2).T
-        for part in _batches([min(len(texts[i]) - begin, at_once + overlap) for i, begin in slices], at_once):
-            found = stretches([texts[i][begin : begin + at_once + overlap] for i, begin in slices[part]])
-            which = part.start + found["text"].to_numpy()
-            found["start"] += offset[which]
-            columns = [found["anchor"], found["around"], doc[row[which]], tag[row[which]], *(found[c].astype("int32") for c in ("start", "strings", "at"))]
-            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(c)) for c in columns], names=[f.split()[0] for f in _STRETCH.split(", ")])
+        yield from _cut_batch(batch, at_once)
+        del batch
+        give_back_memory()
+
+
+def _cut_batch(batch: pa.RecordBatch, at_once: int) -> Iterator[pa.RecordBatch]:
+    overlap = REPEAT_BYTES - 1
+    doc, tag, texts = (batch.column(i).to_pylist() for i in range(3))
+    doc, tag = np.array(doc, np.int64), np.array(tag, np.int64)
+    slices = [(i, begin) for i, t in enumerate(texts) for begin in range(0, max(len(t) - overlap, 1), at_once)]
+    row, offset = np.array(slices, np.int64).reshape(-1, 2).T
+    for part in _batches([min(len(texts[i]) - begin, at_once + overlap) for i, begin in slices], at_once):
+        found = stretches([texts[i][begin : begin + at_once + overlap] for i, begin in slices[part]])
+        which = part.start + found["text"].to_numpy()
+        found["start"] += offset[which]
+        columns = [found["anchor"], found["around"], doc[row[which]], tag[row[which]], *(found[c].astype("int32") for c in ("start", "strings", "at"))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(c)) for c in columns], names=[f.split()[0] for f in _STRETCH.split(", ")])
 
 
 def _quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,6 +217,8 @@ def _quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 end = start + w["strings"] - 1 + REPEAT_BYTES
                 rows.append((w["anchor"], doc, w["tag"], start, text[start:anchor], text[anchor + ANCHOR_BYTES : end]))
         yield pd.DataFrame(rows, columns=["anchor", "doc", "tag", "start", "left", "right"])
+        del batch, rows
+        give_back_memory()
 
 
 def _longest_shared(parts: list[bytes]) -> list[int]:
@@ -307,6 +315,8 @@ def _sort_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     held |= shared_surroundings(rows)
     if held:
         yield sorted_out()
+    held, rows = {}, []
+    give_back_memory()
 
 
 def repeated_spans(texts: DataFrame, at_once: int = HASH_BATCH_BYTES) -> DataFrame:
@@ -357,6 +367,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut_out(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        give_back_memory()
         rows = []
         for text, found in zip(texts, spans):
             kept, end, n = [], 0, 0

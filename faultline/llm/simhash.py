@@ -116,7 +116,9 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
         & (apart(other, centre) <= max_bits // 2) & (apart(fp, centre) <= max_bits // 2)
     )
     near = (fp < other) & (apart(fp, other) <= max_bits) & ~F.coalesce(implied, F.lit(False))
-    return lookups.join(table, (key == F.col("at")) & near).select(fp.alias("a"), other.alias("b"))
+    # Each fingerprint makes dozens of lookups. Spark estimates their size from the few bytes they are made from, so
+    # it would gather them for a broadcast.
+    return lookups.join(table.hint("merge"), (key == F.col("at")) & near).select(fp.alias("a"), other.alias("b"))
 
 
 def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from faultline.llm import simhash
 from tests.llm.rows import no_documents, odd_documents, written
@@ -70,6 +71,12 @@ def test_crowded_fingerprints_stay_connected(spark):
     assert found == {p: min(g) for g in groups.values() for p in g}
 
 
+def test_lookups_are_never_broadcast(spark, capsys):
+    prints = simhash.saved(spark.range(1000).select(F.xxhash64("id").alias("fp"), F.lit(1).cast("long").alias("copies")), "prints")
+    simhash.near_fingerprints(prints).explain()
+    assert re.search(r"(\w+) \[key#\d+L\], \[at#", capsys.readouterr().out)[1] == "SortMergeJoin"
+
+
 def test_segment_plan_covers_every_difference():
     rng = np.random.default_rng(1)
     for n in (10, 10**5, 10**8, 10**12):

@@ -172,10 +172,11 @@ def hard_negatives(vectors: DataFrame, anchors: Column) -> DataFrame:
 
     def searched(anchors: DataFrame, find, schema: str) -> DataFrame:
         """What ``find`` yields for groups of anchors with each block."""
-        group = F.pmod(F.xxhash64("id"), F.lit(total // BLOCK_ANCHORS + 1))
+        group = F.pmod(F.xxhash64("id"), F.lit(anchors.count() // BLOCK_ANCHORS + 1))
         groups = anchors.groupBy(group).agg(F.collect_list(F.struct(*anchors.columns)).alias("anchors"))
         everywhere = groups.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")).alias("block"))
-        return everywhere.join(blocks, "block").select("anchors", "candidates").mapInArrow(find, schema)
+        # Spark estimates the repeated groups as if each occurred once, so it would gather them for a broadcast.
+        return everywhere.join(blocks.hint("merge"), "block").select("anchors", "candidates").mapInArrow(find, schema)
 
     def first(found: DataFrame, count: int, name: str, *of: str) -> DataFrame:
         order = Window.partitionBy(*of).orderBy(F.desc(f"{name}_score"), f"{name}_id")

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -53,6 +55,30 @@ def test_equals_brute_force(spark, monkeypatch):
     assert mined(spark, rows) == expected
 
 
+def test_repeated_anchors_are_never_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(negatives, "BLOCK_VECTORS", 10)
+    rows = [(i, [1.0 + i, 2.0], i % 2, 0, "x", 0) for i in range(100)]
+    negatives.hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0).explain()
+    assert set(re.findall(r"(\w+) \[block#\d+L\], \[block#", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
+def test_blocks_meet_no_more_groups_than_the_anchors_fill(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "BLOCK_VECTORS", 50)
+    monkeypatch.setattr(negatives, "BLOCK_ANCHORS", 20)
+    pairs = spark.sparkContext.accumulator(0)
+    find = negatives._find_negatives
+
+    def counted(batches):
+        for batch in batches:
+            pairs.add(len(batch))
+            yield from find(iter([batch]))
+
+    monkeypatch.setattr(negatives, "_find_negatives", counted)
+    rows = [(i, [1.0 + i % 7, 2.0 + i % 5], i % 2) for i in range(400)]
+    assert mined(spark, rows) == brute_force(rows)
+    assert pairs.value <= 9 * 3  # 9 blocks of vectors, and 40 anchors
+
+
 def test_large_components_stay_exact(spark):
     rows = [(i, [200_000.0 - i, 1.0 + i / 256, -3.0], i % 2) for i in range(30)] + [(40, [1.0, 0.5, -3.0], 0)]
     assert mined(spark, rows) == brute_force(rows)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -228,7 +228,7 @@ class Vocabulary:
         return pa.array([self.decoder.decode(t) for t in tokens.to_pylist()], pa.string())
 
 
-def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive slices of about ``BATCH_BYTES``."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
@@ -257,7 +257,7 @@ def encode(text: Column, file: str) -> Column:
     def ids_of(texts: pa.Array) -> pa.Array:
         give_back_memory()
         vocabulary = _vocabulary(file)
-        parts = [vocabulary.encode(part) for part in _parts(texts)]
+        parts = [vocabulary.encode(part) for part in text_slices(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids_of(text)
@@ -273,6 +273,29 @@ def decode(ids: Column, file: str) -> Column:
     return texts_of(ids)
 
 
+def encode_and_decode(text: Column, file: str) -> Column:
+    """The token ids of each whole text (``ids``), and the text that these decode to (``decoded``).
+
+    Spark evaluates ``encode`` once more for each function that takes its result. Here every text is encoded once."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_of(texts: pa.Array) -> pa.Array:
+        give_back_memory()
+        vocabulary = _vocabulary(file)
+        return ids_and_texts(texts, vocabulary.encode, vocabulary.decode)
+
+    return both_of(text)
+
+
+def ids_and_texts(texts: pa.Array, encode_part: Callable, decode_part: Callable) -> pa.Array:
+    """Encode and decode one slice of ``texts`` after the other; a struct of both for each text."""
+    found = [pa.array([], pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())]))]
+    for part in text_slices(texts):
+        ids = encode_part(part)
+        found.append(pa.StructArray.from_arrays([ids, decode_part(ids)], ["ids", "decoded"]))
+    return pa.concat_arrays(found)
+
+
 def _tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -280,9 +303,8 @@ def _tokenizer_path() -> str:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode the tokens again and fingerprint both."""
     file = shipped(spark, _tokenizer_path())
-    tokens = read_table(spark, base_dir, "documents").select("doc_id", encode(F.col("text"), file).alias("ids"))
-    both = tokens.select("doc_id", "ids", decode(F.col("ids"), file).alias("decoded"))
-    return both.select(
+    both = read_table(spark, base_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), file).alias("both"))
+    return both.select("doc_id", "both.ids", "both.decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,13 @@ def test_encodes_like_the_library(spark, scratch, library):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_texts_are_encoded_once(spark, scratch, capsys):
+    written(odd_documents(spark), scratch, "documents")
+    bpe.encoded_documents(spark, scratch).explain()
+    step = re.findall(r"ArrowEvalPython \[(.*?)\], \[", capsys.readouterr().out)
+    assert len(step) == 1 and step[0].count("(text#") == 1
+
+
 def test_mixed_characters(library):
     rng = random.Random(2)
     pieces = [*"aAbtheInG's 'reİßΣ́eé 　\xa0\x85\x1c\x1f​﻿12²!?$#\n\t\x0b漢字🙂👍🏽", "<|endoftext|>", "the", "ing"]

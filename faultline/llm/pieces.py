@@ -25,7 +25,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.bpe import shipped
+from faultline.llm.bpe import ids_and_texts, shipped
+from faultline.llm.common import give_back_memory
 from faultline.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -251,12 +252,25 @@ def decode(ids: Column, file: str) -> Column:
     return texts_of(ids)
 
 
+def encode_and_decode(text: Column, file: str) -> Column:
+    """The token ids of each whole text and the end id (``ids``), and the text that these decode to (``decoded``).
+
+    One worker does both, a slice of the texts at a time, so that an executor holds each model once."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_of(texts: pa.Array) -> pa.Array:
+        give_back_memory()
+        encoder = _encoder(file)
+        return ids_and_texts(texts, encoder.encode, encoder.model.decode)
+
+    return both_of(text)
+
+
 def piece_encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document, decode the tokens again and fingerprint both."""
     file = shipped(spark, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    tokens = read_table(spark, base_dir, "documents").select("doc_id", encode(F.col("text"), file).alias("ids"))
-    both = tokens.select("doc_id", "ids", decode(F.col("ids"), file).alias("decoded"))
-    return both.select(
+    both = read_table(spark, base_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), file).alias("both"))
+    return both.select("doc_id", "both.ids", "both.decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -32,6 +33,13 @@ def test_encodes_like_the_library(spark, scratch, library):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_one_worker_encodes_and_decodes(spark, scratch, capsys):
+    written(odd_documents(spark), scratch, "documents")
+    pieces.piece_encoded_documents(spark, scratch).explain()
+    step = re.findall(r"ArrowEvalPython \[(.*?)\], \[", capsys.readouterr().out)
+    assert len(step) == 1 and step[0].count("(text#") == 1
+
+
 def test_mixed_characters(library, encoder):
     rng = random.Random(3)
     some = [*"aAbtheInG's 're éßАя漢字🙂²½._-()<>/\n\t\0\x0b　▁", "  ", "<s>", "</s>", "<0x0A>", "…", "».", "=="]

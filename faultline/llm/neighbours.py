@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,11 @@ PART_VECTORS = 400
 # Share of a sampled vector's neighbours that must lie in the parts a query visits.
 RECALL = 0.97
 GRAPH_NEIGHBOURS = 10
-# Vectors of one part compared in one task, if all parts were equal.
-BLOCK_VECTORS = 4_000
+# Queries that a task holds at once, about so many, and tasks that share the vectors which these are compared with.
+BLOCK_QUERIES = 20_000
+SHARES = 16
+# Products of vectors that are summed at once.
+_SUMS = 1 << 16
 
 
 def neighbour_graph(vectors: np.ndarray, k: int = GRAPH_NEIGHBOURS) -> np.ndarray:
@@ -130,27 +134,79 @@ def routed(router: Router | None, vector: Column, count: int) -> Column:
     return parts_of(vector)
 
 
-def _nearest_in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nearest vectors of a block for each query of another block."""
+class Shortlist:
+    """The nearest vectors that some queries have met so far, ties to the smaller id."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, visits: list[np.ndarray]):
+        self.ids, self.vectors = ids, vectors
+        self.visits = np.zeros((len(ids), 1 + max((int(v.max()) for v in visits), default=0)), bool)
+        for row, parts in enumerate(visits):
+            self.visits[row, parts] = True
+        self.near = np.full((len(ids), NEAREST), np.iinfo(np.int64).max)
+        self.scores = np.full((len(ids), NEAREST), -np.inf)
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray, part: np.ndarray) -> None:
+        """Compare vectors with the queries that visit their parts."""
+        known = part < self.visits.shape[1]
+        ids, vectors, part = ids[known], vectors[known], part[known]
+        visiting = np.flatnonzero(self.visits[:, np.unique(part)].any(axis=1))
+        for start in range(0, len(visiting), 256):
+            rows = visiting[start : start + 256]
+            scores = self.vectors[rows] @ vectors.T
+            scores[~self.visits[rows][:, part] | (self.ids[rows, None] == ids)] = -np.inf
+            k = min(NEAREST, len(ids))
+            least = np.maximum(self.scores[rows, -1], -np.partition(-scores, k - 1, axis=1)[:, k - 1])
+            least -= 1e-9 * np.maximum(1.0, np.abs(least))
+            query, near = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+            # Sum anew in a fixed order, so that equal vectors get equal scores.
+            exact = [
+                (vectors[near[i : i + _SUMS]] * self.vectors[rows[query[i : i + _SUMS]]]).sum(axis=1) for i in range(0, len(near), _SUMS)
+            ]
+            owner = np.concatenate([np.repeat(np.arange(len(rows)), NEAREST), query])
+            met = np.concatenate([self.near[rows].ravel(), ids[near]])
+            score = np.concatenate([self.scores[rows].ravel(), *exact])
+            order = np.lexsort((met, -score, owner))
+            best = order[np.searchsorted(owner[order], np.arange(len(rows)))[:, None] + np.arange(NEAREST)]
+            self.near[rows], self.scores[rows] = met[best], score[best]
+
+    def found(self) -> pa.RecordBatch:
+        """What is on the list: query_id, vec_id and score."""
+        query, place = np.nonzero(self.scores > -np.inf)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.ids[query]), pa.array(self.near[query, place]), pa.array(self.scores[query, place])], ["query_id", "vec_id", "score"]
+        )
+
+
+def nearest_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nearest vectors within each group of rows (``group``, ``part``, ``id``, ``vector``, ``visits``).
+
+    A group's rows follow each other: first its queries, whose part is -1, then its candidates in order of their parts. A
+    query leaves with one short list, however many parts it visits."""
+    group, asked, short = None, [], None
     for batch in batches:
-        for queries, candidates in zip(batch["queries"], batch["candidates"]):
-            ids = np.array([c["id"] for c in candidates])
-            vectors = _matrix(c["vector"] for c in candidates)
-            own = np.array([q["id"] for q in queries])
-            asked = _matrix(q["vector"] for q in queries)
-            rows = []
-            for start in range(0, len(own), 256):
-                scores = asked[start : start + 256] @ vectors.T
-                scores[own[start : start + 256, None] == ids] = -np.inf
-                k = min(NEAREST, len(ids))
-                least = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-                for i, (row, bound) in enumerate(zip(scores, least)):
-                    near = np.flatnonzero((row >= bound - 1e-9 * max(1.0, abs(bound))) & (row > -np.inf))
-                    # Sum anew in a fixed order, so that equal vectors get equal scores.
-                    exact = (vectors[near] * asked[start + i]).sum(axis=1)
-                    best = np.lexsort((ids[near], -exact))[:NEAREST]
-                    rows.append(pd.DataFrame({"query_id": own[start + i], "vec_id": ids[near][best], "score": exact[best]}))
-            yield pd.concat(rows)
+        groups, part, ids = (batch.column(c).to_numpy() for c in ("group", "part", "id"))
+        vectors = batch.column("vector").flatten().to_numpy().reshape(len(ids), -1)
+        turns = np.flatnonzero((np.diff(groups) != 0) | (np.diff(part) != 0)) + 1
+        start = 0
+        for stop in [*turns.tolist(), len(ids)]:
+            last = stop == len(ids) or groups[stop] != groups[start] or part[start] < 0
+            if stop - start < PART_VECTORS and not last:
+                continue  # small parts are compared together
+            if groups[start] != group:
+                if short:
+                    yield short.found()
+                group, asked, short = groups[start], [], None
+            if part[start] < 0:
+                visits = batch.column("visits").slice(start, stop - start).to_pylist()
+                asked.append((ids[start:stop], vectors[start:stop], [np.array(v) for v in visits]))
+            elif asked or short:
+                if not short:
+                    short = Shortlist(*(np.concatenate(x) for x in list(zip(*asked))[:2]), [v for a in asked for v in a[2]])
+                    asked = []
+                short.meet(ids[start:stop], vectors[start:stop], part[start:stop])
+            start = stop
+    if short:
+        yield short.found()
 
 
 def nearest(vectors: DataFrame, queries: Column) -> DataFrame:
@@ -184,19 +240,21 @@ def nearest(vectors: DataFrame, queries: Column) -> DataFrame:
 
     if router is None:
         parts = 1
-    blocks = n // (parts * BLOCK_VECTORS) + 1
     filed = saved(usable.withColumn("parts", routed(router, F.col("vector"), visited)), "routed-vectors")
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("part", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
-            F.collect_list(F.struct("id", "vector")).alias(name)
-        ).drop("block")
-
-    index = packed(filed.select(F.col("parts")[0].alias("part"), "id", "vector"), "candidates")
-    asked = packed(filed.where("asked").select(F.explode("parts").alias("part"), "id", "vector"), "queries")
-    found = asked.join(index, "part").select("queries", "candidates").mapInPandas(
-        _nearest_in_blocks, "query_id long, vec_id long, score double"
+    # Every block of queries meets all vectors, which are dealt evenly to a few tasks.
+    blocks = filed.where("asked").count() // BLOCK_QUERIES + 1
+    block, share = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id", F.lit("share")), F.lit(SHARES))
+    first = block * SHARES
+    asked = filed.where("asked").select(
+        F.explode(F.sequence(first, first + (SHARES - 1))).alias("group"), F.lit(-1).alias("part"), "id", "vector", F.col("parts").alias("visits")
+    )
+    index = filed.select(
+        F.explode(F.sequence(share, share + (blocks - 1) * SHARES, F.lit(SHARES).cast("long"))).alias("group"),
+        F.col("parts")[0].alias("part"), "id", "vector", F.lit(None).cast("array<int>").alias("visits"),
     )
+    grouped = asked.unionByName(index).repartitionById(blocks * SHARES, F.col("group").cast("int")).sortWithinPartitions("group", "part")
+    found = grouped.mapInArrow(nearest_by_group, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= NEAREST).select("query_id", "rank", "vec_id", "score")
 

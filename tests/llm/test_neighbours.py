@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 
 from faultline.llm import neighbours
 from tests.llm.rows import written
@@ -67,5 +68,20 @@ def test_recall_on_a_sorted_table(spark, scratch, monkeypatch):
     assert all(recall[a : a + 1000 : 20].mean() >= 0.9 for a in range(0, 6000, 1000))
 
 
+def test_a_query_leaves_with_one_short_list_from_many_parts():
+    rng = np.random.default_rng(4)
+    matrix, part = rng.normal(size=(3000, 8)), np.sort(rng.integers(0, 30, 3000))
+    visits = [rng.permutation(30)[:25].tolist() for _ in range(40)]
+    rows = [(0, -1, i, matrix[i].tolist(), v) for i, v in enumerate(visits)] + [(0, p, i, matrix[i].tolist(), None) for i, p in enumerate(part.tolist())]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.int32())))]
+    table = pa.table(columns, ["group", "part", "id", "vector", "visits"])
+    found = pa.Table.from_batches(neighbours.nearest_by_group(iter(table.to_batches(max_chunksize=700)))).to_pylist()
+    assert len(found) == 40 * neighbours.NEAREST
+    for query, parts in enumerate(visits):
+        scores = np.where(np.isin(part, parts), matrix @ matrix[query], -np.inf)
+        scores[query] = -np.inf
+        assert [r["vec_id"] for r in found if r["query_id"] == query] == np.argsort(-scores)[:20].tolist()
+
+
 def test_no_embeddings(spark, scratch):
     assert stored(spark, scratch, []) == {}

@@ -34,6 +34,12 @@ def small_or_shuffled(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def join_hint(rows: int) -> str:
+    """How to join a table of so many narrow rows. Left alone, Spark goes by compressed bytes, and would pass
+    tables through the driver that take many times as much in its memory."""
+    return "broadcast" if rows <= SMALL_TABLE_ROWS else "merge"
+
+
 def unused_name(taken: Iterable[str], name: str) -> str:
     """``name``, with underscores added until no column in ``taken`` has it."""
     lower = {c.lower() for c in taken}

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.common import saved
+from faultline.llm.common import join_hint, saved
 
 
-def _towards_minimum(links: DataFrame, keep_larger: bool) -> DataFrame:
-    """Relink each node's neighbours (``a`` has neighbour ``b``) to the smallest of them and the node."""
+def _towards_minimum(links: DataFrame, keep_larger: bool, how: str) -> DataFrame:
+    """Relink each node's neighbours (``a`` has neighbour ``b``) to the smallest of them and the node.
+    ``how`` is the hint for joining one row per node."""
     least = links.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("n", "m").alias("m"))
-    joined = links.join(least, F.col("a") == F.col("n"))
+    joined = links.join(least.hint(how), F.col("a") == F.col("n"))
     if keep_larger:
         return joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = least.where(F.col("n") != F.col("m")).select(F.col("n").alias("a"), F.col("m").alias("b"))
@@ -27,10 +28,11 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of its size. Only sums over the links reach the driver."""
     down = links.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current, seen = saved(down.distinct(), "links"), None
+    how = join_hint(2 * current.count())  # relinking never adds links
     while True:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = _towards_minimum(both, keep_larger=True).distinct()
-        current = saved(_towards_minimum(larger, keep_larger=False).distinct(), "links")
+        larger = _towards_minimum(both, keep_larger=True, how=how).distinct()
+        current = saved(_towards_minimum(larger, keep_larger=False, how=how).distinct(), "links")
         state = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             break

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.common import give_back_memory, saved, unused_name
+from faultline.llm.common import give_back_memory, join_hint, saved, unused_name
 from faultline.llm.components import components
 from faultline.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     table = fingerprints.select(fp, "copies", F.explode(segments).alias("key"))
     centres = table.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("copies", "fp")).alias("centre"))
     crowded = saved(centres.where(F.col("n") > 2).select(key.alias("crowded"), "centre"), "crowded")
-    table = table.join(crowded, key == F.col("crowded"), "left").select(key.alias("at"), fp.alias("other"), "centre")
+    table = table.join(crowded.hint(join_hint(crowded.count())), key == F.col("crowded"), "left").select(key.alias("at"), fp.alias("other"), "centre")
     lookups = fingerprints.select(fp, "copies", F.explode(F.concat(*(ball(i, *p) for i, p in enumerate(plan)))).alias("key"))
 
     apart = lambda x, y: F.bit_count(x.bitwiseXOR(y))
@@ -127,11 +127,12 @@ def near_duplicates(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     it has no other."""
     prints = saved(rows.groupBy("fp").agg(F.count(F.lit(1)).alias("copies"), F.min("ident").alias("first")), "fingerprints")
     groups = saved(components(near_fingerprints(prints, max_bits)), "fingerprint-groups")
-    linked = prints.select("fp", "first").join(groups, F.col("fp") == F.col("node"), "left").select(
+    how = join_hint(prints.count())
+    linked = prints.select("fp", "first").join(groups.hint(how), F.col("fp") == F.col("node"), "left").select(
         "fp", "first", F.coalesce("root", "fp").alias("root")
     )
     smallest = linked.groupBy("root").agg(F.min("first").alias("component"))
-    return saved(linked.join(smallest, "root").select("fp", "component"), "fingerprint-components")
+    return saved(linked.join(smallest.hint(how), "root").select("fp", "component"), "fingerprint-components")
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +140,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     rows = saved(docs.select(F.col("doc_id").alias("ident"), fingerprint(F.col("text")).alias("fp")), "simhash")
     groups = near_duplicates(rows)
-    return rows.join(groups, "fp").select(
+    return rows.join(groups.hint(join_hint(groups.count())), "fp").select(
         F.col("ident").alias("doc_id"), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )
 
@@ -151,7 +152,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
     prints = saved(
         docs.select(F.col("doc_id").alias("ident"), F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text")).alias("fp")), "simhash"
     )
-    first = prints.join(near_duplicates(prints), "fp").where(F.col("ident").eqNullSafe(F.col("component")))
+    groups = near_duplicates(prints)
+    first = prints.join(groups.hint(join_hint(groups.count())), "fp").where(F.col("ident").eqNullSafe(F.col("component")))
     kept = first.groupBy("ident", "fp").agg(F.min("text_hash").alias("text_hash"))
     text_hash = unused_name(docs.columns, "text_hash")
     marked = docs.withColumn(text_hash, F.xxhash64("text"))

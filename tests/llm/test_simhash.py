@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from faultline.llm import simhash
+from faultline.llm import common, simhash
 from tests.llm.rows import no_documents, odd_documents, written
 
 
@@ -77,6 +77,15 @@ def test_lookups_are_never_broadcast(spark, capsys):
     assert re.search(r"(\w+) \[key#\d+L\], \[at#", capsys.readouterr().out)[1] == "SortMergeJoin"
 
 
+def test_large_tables_of_groups_are_never_broadcast(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(common, "SMALL_TABLE_ROWS", 3)
+    docs = written(odd_documents(spark), scratch, "documents")
+    found = simhash.near_duplicate_documents(spark, scratch)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    check_documents(docs.collect(), found.collect())
+
+
 def test_segment_plan_covers_every_difference():
     rng = np.random.default_rng(1)
     for n in (10, 10**5, 10**8, 10**12):

@@ -18,6 +18,8 @@ SEED = 42
 TEST_FRACTION = 0.2
 FOLDS = 6
 CLASS0_WEIGHTS = (0.2, 0.4, 0.6, 0.8)
+# Leading digits of the hashes by which rows are counted at once, 4,096 counts.
+HASH_DIGITS = 3
 
 
 def hash_key(id_col: str, seed: int = SEED) -> F.Column:
@@ -30,6 +32,28 @@ def ceil_fraction(n: int, fraction: float) -> int:
     return -((-n * f.numerator) // f.denominator)
 
 
+def _last_hash(keyed: DataFrame, n_first: int) -> str | None:
+    """The hash up to which there are exactly ``n_first`` rows in the order of ``_h``, so that the rows need no ranking.
+    None if there is no such hash, since the rows on both sides of the cut are alike or have none."""
+    prefix, left = "", n_first
+    while len(prefix) < 32:
+        inside = keyed.where(F.col("_h").startswith(prefix)) if prefix else keyed
+        digits = len(prefix) + HASH_DIGITS
+        counts = inside.groupBy(F.substring("_h", 1, digits).alias("p")).count().orderBy("p").collect()
+        for found, n in counts:
+            if n >= left:
+                break
+            left -= n
+        else:
+            return None
+        if found is None:
+            return None
+        prefix = found
+        if n == left:  # all rows that begin so belong to the first
+            return prefix.ljust(32, "f")
+    return None
+
+
 def holdout_split(
     df: DataFrame,
     id_col: str = "reading_id",
@@ -41,6 +65,10 @@ def holdout_split(
     ``by`` in hash order are test rows, the rest training rows."""
     by = list(by)
     keyed = df.withColumn("_h", hash_key(id_col, seed))
+    if not by:
+        last = _last_hash(keyed, ceil_fraction(df.count(), test_fraction))
+        if last is not None:
+            return keyed.withColumn("is_test", F.coalesce(F.col("_h") <= last, F.lit(True))).drop("_h")
     ranked = rank_by_hash(keyed, by, "_h", id_col)
     f = Fraction(str(test_fraction))
     if by:

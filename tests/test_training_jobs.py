@@ -1,6 +1,8 @@
 """Training jobs: split, scaler, folds and weights against DuckDB reference
 queries; logistic fits against independent NumPy solvers on collected rows."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +38,17 @@ def test_split_does_not_depend_on_partitioning(spark):
     assert a == b and len(a) == ceil_fraction(1003, 0.2) == 201
 
 
+def test_split_leaves_rows_where_they_are(spark):
+    """Neither many features nor hashes are shuffled to find the test rows, and copies still split exactly."""
+    df = spark.range(0, 5000).select(F.col("id").alias("reading_id"), F.rand(1).alias("x"))
+    split = holdout_split(df)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    order = sorted(range(5000), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+    assert {r.reading_id for r in split.where("is_test").collect()} == set(order[:1000])
+    copies = spark.range(0, 1003).select((F.col("id") % 2).alias("reading_id"))
+    assert holdout_split(copies).where("is_test").count() == 201
+
+
 def test_candidate_grid():
     cands = candidates()
     assert len(cands) == 36

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline import FEATURES
 from faultline.operators import evaluation as E
 from faultline.operators.cleaning import clean_readings
 from faultline.operators.features import FEATURE_INPUTS, baselines_from_table, failure_features, fill_rolling, model_rows
@@ -40,8 +41,9 @@ def _terms(spark, base_dir):
 
 
 def _history_features(spark, base_dir) -> DataFrame:
-    rows, _ = failure_features(clean_readings(read_table(spark, base_dir, "sensor_readings"), columns=FEATURE_INPUTS))
-    return rows.checkpoint(eager=True)
+    clean = clean_readings(read_table(spark, base_dir, "sensor_readings"), columns=FEATURE_INPUTS).drop("loaded_at")
+    rows, _ = failure_features(clean)
+    return rows.select("asset_id", "ts", "reading_id", "label", *FEATURES).checkpoint(eager=True)
 
 
 def saved_model(spark: SparkSession, base_dir: str, model_id: int | None = None) -> SavedModel:

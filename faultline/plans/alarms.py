@@ -28,7 +28,7 @@ def warning_times(scored: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOC
     Counting the episodes that have begun gives each window the number of its episode. All else are sums and extremes
     over positions in the series, so no task needs a whole series or window."""
     rows = scored.select("asset_id", "ts", F.coalesce("fail_int", F.lit(0)).alias("failing"), "prediction")
-    rows = with_neighbours(rows, ["asset_id"], "ts", lags={"failing": 1}, rows_per_block=rows_per_block).drop("_pos")
+    rows = with_neighbours(rows, ["asset_id"], "ts", lags={"failing": 1}, rows_per_block=rows_per_block, positions=False)
     begins = (F.col("failing") == 1) & (F.coalesce("failing_lag1", F.lit(0)) == 0)
     rows = rows.withColumn("begins", begins.cast("int")).drop("failing_lag1")
     rows = with_neighbours(rows, ["asset_id"], "ts", running=["begins"], rows_per_block=rows_per_block)
@@ -51,7 +51,7 @@ def warning_times(scored: DataFrame, rows_per_block: int = DEFAULT_ROWS_PER_BLOC
 def asset_failure_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """The warning time that the default model would have given before each failure in history."""
     saved = saved_model(spark, base_dir)
-    clean = clean_readings(read_table(spark, base_dir, "sensor_readings"), columns=FEATURE_INPUTS)
+    clean = clean_readings(read_table(spark, base_dir, "sensor_readings"), columns=FEATURE_INPUTS).drop("loaded_at")
     rows, _ = failure_features(clean, baselines=saved.baselines)
     return warning_times(score_with(fill_rolling(rows), saved.model).select("asset_id", "ts", "fail_int", "prediction"))
 
